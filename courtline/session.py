@@ -70,3 +70,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def source_tag(path: str) -> str:
     """Short stable tag for a source folder, so each input gets its own state."""
     return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+
+
+def dataset_root(spark: SparkSession, data_dir: str) -> str:
+    """Output folder for the tables derived from one input folder."""
+    name = os.path.basename(os.path.normpath(data_dir)) or "data"
+    return f"{output_root(spark)}/{name}-{source_tag(data_dir)}"
