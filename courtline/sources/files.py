@@ -33,3 +33,22 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record finished batches)."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
+
+
+WRITTEN = "_written"
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True once a partitioned table at ``path`` has completed at least one write."""
+    return exists(spark, f"{path.rstrip('/')}/{WRITTEN}") or is_complete(spark, path)
+
+
+def replace_partitions(df, path: str, columns) -> None:
+    """Overwrite the partitions present in ``df`` (dynamic overwrite) and mark the table written.
+
+    Dynamic overwrite leaves no _SUCCESS file at the table root, so a marker
+    records that a write finished.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+    write_marker(df.sparkSession, f"{path.rstrip('/')}/{WRITTEN}")

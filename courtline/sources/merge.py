@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from courtline.operators.versions import latest_by
 from courtline.session import ensure_checkpoint_dir
-from courtline.sources.files import child_folders, exists, is_complete
+from courtline.sources.files import child_folders, exists, is_complete, is_written, replace_partitions
 
 VERSION = "version="
 
@@ -33,7 +33,7 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
 def read_current(spark: SparkSession, path: str, partitioned: bool = False) -> DataFrame | None:
     """The table's current rows, or None when nothing has been written yet."""
     if partitioned:
-        return spark.read.parquet(path) if is_complete(spark, path) else None
+        return spark.read.parquet(path) if is_written(spark, path) else None
     versions = committed_versions(spark, path)
     if not versions:
         return None
@@ -54,8 +54,7 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     ensure_checkpoint_dir(spark)
     merged = latest_by(updates, keys, order).checkpoint()
     if partitioned:
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
+        replace_partitions(merged, path, partition_by)
         return spark.read.parquet(path).select(*updates.columns)
     versions = committed_versions(spark, path) if exists(spark, path) else []
     target = f"{path}/{VERSION}{(versions[-1] + 1) if versions else 0}"

@@ -76,3 +76,16 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-6,
     for g, w in zip(got, want):
         assert all(_close(a, b, rel, abs_tol) for a, b in zip(g, w)), (g, w)
     return len(got)
+
+
+def assert_frames_close(got_df, want_df, rel: float = 1e-9, abs_tol: float = 1e-9) -> int:
+    """Two DataFrames hold the same rows as multisets, doubles compared with a tolerance."""
+    cols = want_df.columns
+    got = [[_plain(r[c]) for c in cols] for r in got_df.select(*cols).collect()]
+    want = [[_plain(r[c]) for c in cols] for r in want_df.collect()]
+    assert len(got) == len(want), (len(got), len(want))
+    got.sort(key=_row_key)
+    want.sort(key=_row_key)
+    for g, w in zip(got, want):
+        assert all(_close(a, b, rel, abs_tol) for a, b in zip(g, w)), (g, w)
+    return len(got)
