@@ -46,9 +46,15 @@ def is_written(spark: SparkSession, path: str) -> bool:
 def replace_partitions(df, path: str, columns) -> None:
     """Overwrite the partitions present in ``df`` (dynamic overwrite) and mark the table written.
 
-    Dynamic overwrite leaves no _SUCCESS file at the table root, so a marker
-    records that a write finished.
+    Rows are range-partitioned on the partition columns plus a row hash before
+    writing, so each task covers a contiguous run of partition values (few
+    files per partition) while a very large partition value still spreads
+    over several tasks. Dynamic overwrite leaves no _SUCCESS file at the table
+    root, so a marker records that a write finished.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    from pyspark.sql import functions as F
+
+    spread = df.repartitionByRange(*[F.col(c) for c in columns], F.xxhash64(*df.columns))
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*columns).parquet(path))
     write_marker(df.sparkSession, f"{path.rstrip('/')}/{WRITTEN}")

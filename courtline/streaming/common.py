@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.session import checkpoint_root, ensure_checkpoint_dir, source_tag
-from courtline.sources.files import is_written, replace_partitions
+from courtline.sources.files import WRITTEN, is_written, replace_partitions, write_marker
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob: str,
@@ -52,6 +52,13 @@ def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> No
     replace_partitions(df, path, columns)
 
 
+def append_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Append rows into their partitions and mark the table written."""
+    spread = df.repartitionByRange(*[F.col(c) for c in columns], F.xxhash64(*df.columns))
+    spread.write.mode("append").partitionBy(*columns).parquet(path)
+    write_marker(df.sparkSession, f"{path.rstrip('/')}/{WRITTEN}")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path`` with a declared schema, or no rows when it was never written."""
     if is_written(spark, path):

@@ -3,14 +3,15 @@
 Lines arrive in batches (one per ingest day when files land daily). For each
 batch the store
 
-1. merges the new player lines into a deduplicated line store partitioned by
-   game_date, touching only the batch's days;
+1. appends the player lines it lacks to a deduplicated line store
+   partitioned by game_date, reading only the batch's days;
 2. recomputes the touched team-games (totals and win flag);
 3. recomputes the form series (adjusted EMAs, rest days) of every team with a
    touched team-game, from its earliest touched day onward, reading the
    team's earlier rows so the smoothing continues exactly;
-4. rewrites only the day partitions whose team rows changed, in the side
-   table and, when kept, in the matchup table (all pairs of those days).
+4. rewrites only the month partitions whose team rows changed, in the side
+   table and, when kept, in the matchup table (all pairs of those months);
+   both hold one row per team-game or pair, so a month stays small.
 
 Every step recomputes values from stored lines, so replaying a batch writes
 the same rows again; progress comes from the stream checkpoint, so a restart
@@ -33,7 +34,7 @@ from courtline.session import dataset_root, ensure_checkpoint_dir
 from courtline.sources.tables import teams as read_teams
 from courtline.streaming.common import (file_stream, overwrite_partitions, read_or_empty,
                                         run_until_caught_up, stream_checkpoint)
-from courtline.streaming.team_stats import merge_lines
+from courtline.streaming.team_stats import merge_lines, replace_rows, with_month
 
 SIDE_SCHEMA = T.StructType(
     [T.StructField("team", T.StringType())]
@@ -41,8 +42,8 @@ SIDE_SCHEMA = T.StructType(
        for c in TEAM_STAT_NAMES]
     + [T.StructField("win", T.IntegerType()), T.StructField("ema5", T.DoubleType()),
        T.StructField("ema10", T.DoubleType()), T.StructField("rest_days", T.IntegerType()),
-       T.StructField("game_date", T.DateType())])
-SIDE_COLUMNS = SIDE_SCHEMA.fieldNames()
+       T.StructField("game_date", T.DateType()), T.StructField("game_month", T.StringType())])
+SIDE_COLUMNS = SIDE_SCHEMA.fieldNames()[:-1]
 
 
 def _pair_schema() -> T.StructType:
@@ -54,7 +55,8 @@ def _pair_schema() -> T.StructType:
         base = c[:-2] if c.endswith(("_a", "_b")) else c
         kind = T.StringType() if base == "team" else (T.LongType() if c == "total_points" else types[base])
         fields.append(T.StructField(c, kind))
-    return T.StructType(fields + [T.StructField("game_date", T.DateType())])
+    return T.StructType(fields + [T.StructField("game_date", T.DateType()),
+                                  T.StructField("game_month", T.StringType())])
 
 
 class FormStore:
@@ -85,15 +87,13 @@ class FormStore:
         series = with_rest_days(with_emas(series, "team", ["game_date"]), "team", ["game_date"])
         changed = (series.join(start, "team").where(F.col("game_date") >= F.col("_from"))
                    .drop("_from").checkpoint())
-        days = changed.select("game_date").distinct()
-        untouched = (old.join(days, "game_date", "left_semi")
-                     .join(changed.select("game_date", "team"), ["game_date", "team"], "left_anti"))
-        new_days = untouched.unionByName(changed.select(*SIDE_COLUMNS)).checkpoint()
-        overwrite_partitions(new_days.select(*SIDE_COLUMNS), self.sides, ["game_date"])
+        new_months = replace_rows(self.spark, self.sides, SIDE_SCHEMA, with_month(changed.select(*SIDE_COLUMNS)),
+                                  ["game_date", "team"])
         if self.teams is not None:
-            pairs = pair_same_day(new_days, self.teams, TEAM_STAT_NAMES + FORM_COLUMNS)
-            pairs = pairs.withColumn("total_points", F.col("pts_a") + F.col("pts_b"))
-            overwrite_partitions(pairs.select(*_pair_schema().fieldNames()), self.pairs, ["game_date"])
+            pairs = pair_same_day(new_months, self.teams, TEAM_STAT_NAMES + FORM_COLUMNS + ["game_month"])
+            pairs = (pairs.withColumn("total_points", F.col("pts_a") + F.col("pts_b"))
+                     .withColumnRenamed("game_month_a", "game_month").drop("game_month_b"))
+            overwrite_partitions(pairs.select(*_pair_schema().fieldNames()), self.pairs, ["game_month"])
 
 
 def maintain(spark: SparkSession, source_dir: str, root: str, checkpoint: str, teams: DataFrame | None,

@@ -1,12 +1,12 @@
 """Live team-game totals: lines stream in and the touched team-games are rewritten in place.
 
 A line counts while it lands before midnight of game day + 31; later lines go
-to a late-lines table. Counted lines are kept, deduplicated, in a store
-partitioned by game_date. Each micro-batch merges its lines into the touched
-day partitions and recomputes the totals of those days only, overwriting
-their partitions in the totals table. Both steps are idempotent, so a batch
-replayed after a failure changes nothing, and no stream state grows with the
-number of team-games.
+to a late-lines table. Counted lines are kept, deduplicated, in an
+append-only store partitioned by game_date: a batch appends only the lines
+the store lacks. The totals of the touched days are then recomputed from the
+store and their month partitions of the totals table rewritten. Both steps
+are idempotent, so a batch replayed after a failure changes nothing, and no
+stream state grows with the number of team-games.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from courtline.operators.aggregates import TEAM_STAT_NAMES, team_game_stats
 from courtline.operators.lines import player_lines
 from courtline.schemas import BOX_SCORES
 from courtline.session import dataset_root, ensure_checkpoint_dir
-from courtline.streaming.common import (file_stream, overwrite_partitions, read_or_empty,
+from courtline.streaming.common import (append_partitions, file_stream, overwrite_partitions, read_or_empty,
                                         run_until_caught_up, stream_checkpoint, write_batch)
 
 ACCEPT_DAYS = 31
@@ -34,12 +34,44 @@ def accepted(lines: DataFrame, days: int = ACCEPT_DAYS) -> F.Column:
 
 
 def merge_lines(spark: SparkSession, store: str, new_lines: DataFrame) -> DataFrame:
-    """Union new lines into their day partitions of the store; returns the merged touched days."""
+    """Append the lines the store lacks; return every stored line of the touched days.
+
+    Only the touched day partitions are read (the semi join on the partition
+    column prunes the rest), and set difference compares rows with nulls
+    equal, so a replayed batch appends nothing.
+    """
+    new_lines = new_lines.select(*LINE_SCHEMA.fieldNames()).distinct().checkpoint()
     touched = new_lines.select("game_date").distinct()
     current = read_or_empty(spark, store, LINE_SCHEMA).join(touched, "game_date", "left_semi")
-    merged = current.unionByName(new_lines.select(*LINE_SCHEMA.fieldNames())).distinct().checkpoint()
-    overwrite_partitions(merged, store, ["game_date"])
-    return merged
+    missing = new_lines.subtract(current.select(*LINE_SCHEMA.fieldNames()))
+    append_partitions(missing, store, ["game_date"])
+    return read_or_empty(spark, store, LINE_SCHEMA).join(touched, "game_date", "left_semi")
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    """Add the yyyy-MM partition column of the small derived tables."""
+    return df.withColumn("game_month", F.date_format("game_date", "yyyy-MM"))
+
+
+def replace_rows(spark: SparkSession, path: str, schema: T.StructType, fresh: DataFrame,
+                 keys: list[str]) -> DataFrame:
+    """Put ``fresh`` rows (with game_month) in place of same-key rows; rewrite their months only.
+
+    The derived tables hold one row per team-game or pair, so a month
+    partition stays small at any scale; untouched months are not read.
+    """
+    months = fresh.select("game_month").distinct()
+    old = read_or_empty(spark, path, schema).join(months, "game_month", "left_semi")
+    kept = old.join(fresh.select(*keys), keys, "left_anti")
+    new_months = kept.unionByName(fresh.select(*schema.fieldNames())).checkpoint()
+    overwrite_partitions(new_months, path, ["game_month"])
+    return new_months
+
+
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("game_date", T.DateType()), T.StructField("team", T.StringType())]
+    + [T.StructField(c, T.DoubleType() if c.endswith("_pct") else T.LongType()) for c in TEAM_STAT_NAMES]
+    + [T.StructField("game_month", T.StringType())])
 
 
 def team_stats_stream(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
@@ -53,8 +85,8 @@ def team_stats_stream(spark: SparkSession, source_dir: str, out_root: str, check
         write_batch(lines.where(~accepted(lines)), late_path, batch_id)
         counted = lines.where(accepted(lines))
         merged = merge_lines(spark, store, counted)
-        overwrite_partitions(team_game_stats(merged).select("game_date", "team", *TEAM_STAT_NAMES),
-                             totals, ["game_date"])
+        fresh = with_month(team_game_stats(merged).select("game_date", "team", *TEAM_STAT_NAMES))
+        replace_rows(spark, totals, TOTALS_SCHEMA, fresh, ["game_date", "team"])
         lines.unpersist()
 
     run_until_caught_up(file_stream(spark, source_dir, BOX_SCORES, glob, max_files), handle, checkpoint)
