@@ -45,11 +45,28 @@ def _values(value: str | Column, window: WindowSpec, rows: int) -> Column:
         window.rowsBetween(-(rows - 1), Window.currentRow))
 
 
+def _tail(xs: Column, rows: int) -> Column:
+    """The last ``rows`` elements of an array (all of them when it is shorter)."""
+    return F.slice(xs, F.greatest(F.lit(1), F.size(xs) - F.lit(rows - 1)), rows)
+
+
+def ema_columns(value: str | Column, window: WindowSpec, spans, adjusted: bool = True,
+                tolerance: float = DEFAULT_TOLERANCE) -> list[Column]:
+    """EMAs of several spans from one collected frame (sized for the longest span)."""
+    rows = max(frame_rows(s, tolerance) for s in spans)
+    xs = _values(value, window, rows)
+    fold = _fold_adjusted if adjusted else _fold_recursive
+    return [fold(_tail(xs, frame_rows(s, tolerance)), s) for s in spans]
+
+
 def ema_adjusted(value: str | Column, window: WindowSpec, span: float,
                  tolerance: float = DEFAULT_TOLERANCE) -> Column:
     """Adjusted EMA of ``value`` along ``window`` (partitioned and ordered, oldest first)."""
+    return _fold_adjusted(_values(value, window, frame_rows(span, tolerance)), span)
+
+
+def _fold_adjusted(xs: Column, span: float) -> Column:
     r = decay(span)
-    xs = _values(value, window, frame_rows(span, tolerance))
     start = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
 
     def step(acc, e):
@@ -68,9 +85,12 @@ def ema_adjusted(value: str | Column, window: WindowSpec, span: float,
 def ema_recursive(value: str | Column, window: WindowSpec, span: float,
                   tolerance: float = DEFAULT_TOLERANCE) -> Column:
     """Recursive (unadjusted) EMA of ``value`` along ``window``, nulls handled as above."""
+    return _fold_recursive(_values(value, window, frame_rows(span, tolerance)), span)
+
+
+def _fold_recursive(xs: Column, span: float) -> Column:
     r = decay(span)
     alpha = 1.0 - r
-    xs = _values(value, window, frame_rows(span, tolerance))
     start = F.struct(F.lit(None).cast("double").alias("y"), F.lit(1.0).alias("w"))
 
     def step(acc, e):

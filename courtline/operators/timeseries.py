@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtline.functions.ema import ema_adjusted, ema_recursive
+from courtline.functions.ema import ema_columns
 
 
 def series_window(key: str | Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -20,8 +20,8 @@ def with_emas(df: DataFrame, key: str | Sequence[str], order: Sequence[Column |
               prefix: str = "ema") -> DataFrame:
     """Add ``ema<span>`` columns of ``value`` per ``key`` along ``order``."""
     w = series_window(key, order)
-    fn = ema_adjusted if adjusted else ema_recursive
-    return df.withColumns({f"{prefix}{s}": fn(value, w, s) for s in spans})
+    cols = ema_columns(value, w, list(spans), adjusted)
+    return df.withColumns({f"{prefix}{s}": c for s, c in zip(spans, cols)})
 
 
 def rest_days(date: str, window: WindowSpec) -> Column:

@@ -25,7 +25,7 @@ from courtline.schemas import BOX_SCORES
 from courtline.plans.fixtures import fixture_slate_teams
 from courtline.plans.matchups import (MATCHUP_FEATURES_SQL, RECENT_FORM_FEATURES_SQL, matchup_features,
                                       matchup_table_from, recent_form_features)
-from courtline.session import dataset_root, ensure_checkpoint_dir
+from courtline.session import dataset_root, ensure_checkpoint_dir, materialize
 from courtline.sources.files import exists
 from courtline.sources.tables import box_scores, table_path, teams
 
@@ -66,7 +66,7 @@ def matchup_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matchup row standardised with the training statistics."""
-    split = matchup_train_test_split(spark, data_dir)
+    split = materialize(matchup_train_test_split(spark, data_dir))
     model = PopulationScaler(MATCHUP_FEATURES).fit(_train(split))
     return model.transform(split).select(*KEYS, "split", "scaled", "label")
 
@@ -81,7 +81,7 @@ def refit_form_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_linear(spark: SparkSession, data_dir: str):
-    split = matchup_train_test_split(spark, data_dir)
+    split = materialize(matchup_train_test_split(spark, data_dir))
     model = R.fit(R.least_squares(), _train(split))
     return split, model
 
@@ -114,7 +114,7 @@ def predicted_vs_actual_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_trees(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
-    split = matchup_train_test_split(spark, data_dir)
+    split = materialize(matchup_train_test_split(spark, data_dir))
     model = R.fit(estimator, _train(split))
     return R.score(model, _test(split)).select(*KEYS, "label", "prediction")
 
@@ -131,7 +131,7 @@ def boosted_total_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares, forest and boosting fitted on one split; held-out errors ranked by RMSE."""
-    split = matchup_train_test_split(spark, data_dir)
+    split = materialize(matchup_train_test_split(spark, data_dir))
     train, test = _train(split), _test(split)
     tables = []
     for name, estimator in (("linear", R.least_squares()), ("forest", R.random_forest()),
@@ -177,7 +177,7 @@ def train_player_network(spark: SparkSession, data_dir: str, max_epochs: int = 3
     """Deep network on cleaned lines: scaler fitted on all lines, trained on 80%, validated on 20%."""
     ensure_checkpoint_dir(spark)
     rows, names = player_rows(spark, data_dir)
-    rows = rows.persist()
+    rows = materialize(rows)
     scaler = PopulationScaler(names).fit(rows)
     scaled = scaler.transform(rows)
     spec = NetworkSpec(inputs=len(names), **DEEP)
@@ -217,7 +217,7 @@ def matchup_network_rows(spark: SparkSession, data_dir: str, label: str = "total
 def train_matchup_points_network(spark: SparkSession, data_dir: str, label: str = "total_points",
                                  max_epochs: int = 300, patience: int = 15) -> DataFrame:
     """Compact network on recent-form features; scaler fitted on training rows; held-out metrics."""
-    rows = matchup_network_rows(spark, data_dir, label).persist()
+    rows = materialize(matchup_network_rows(spark, data_dir, label))
     scaler = PopulationScaler(FORM_FEATURES).fit(_train(rows))
     scaled = scaler.transform(rows)
     spec = NetworkSpec(inputs=len(FORM_FEATURES), **COMPACT)

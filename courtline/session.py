@@ -76,3 +76,15 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Output folder for the tables derived from one input folder."""
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{output_root(spark)}/{name}-{source_tag(data_dir)}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where several passes (a fit and a scoring, a statistics pass and a
+    counting pass) read the same derived table: each pass then scans the
+    checkpoint instead of recomputing the lineage, and a lost executor
+    recomputes nothing upstream.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
