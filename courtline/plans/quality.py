@@ -243,12 +243,15 @@ UNION ALL
 SELECT response_id, position, record_id, UNNEST(rules) AS rule FROM rec_checks
 """
 
+# Distinct versions tied on ingested_at and row_index: the greatest in table column order wins.
+_LINE_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in _RAW if c not in ("player", "team", "game_date"))
+
 _LATEST_LINES_CTE = f"""
 latest_lines AS (
   SELECT * FROM (SELECT * REPLACE ({_DATE.format(c='game_date')} AS game_date) FROM box_scores)
   WHERE game_date IS NOT NULL AND team IS NOT NULL
   QUALIFY ROW_NUMBER() OVER (PARTITION BY player, team, game_date
-                             ORDER BY ingested_at DESC, row_index DESC) = 1)
+                             ORDER BY ingested_at DESC, row_index DESC, {_LINE_TIES}) = 1)
 """
 
 LATEST_BOX_SCORE_LINES_SQL = "WITH " + _LATEST_LINES_CTE + "SELECT * FROM latest_lines"
