@@ -37,7 +37,9 @@ def pair_same_day(sides: DataFrame, teams: DataFrame, columns: Sequence[str],
     ``columns`` of the code-point-smaller team with suffix ``_a`` and of the
     other with ``_b``. Codes absent from ``teams`` pair with nobody.
     """
-    members = sides.join(code_leagues(teams, code), code, "inner")
+    # One shuffle on the join key feeds both sides: they are projections of the same
+    # partitioned rows, so the upstream work runs once and the exchange is reused.
+    members = sides.join(code_leagues(teams, code), code, "inner").repartition(date, "league")
     a = members.select(F.col(date), F.col("league"), F.col("_leagues").alias("_leagues_a"),
                        *side_columns(members, columns, "_a", code))
     b = members.select(F.col(date).alias("_date_b"), F.col("league").alias("_league_b"),
@@ -64,8 +66,9 @@ def met_pairs(lines: DataFrame, date: str = "game_date", code: str = "team",
 def attach_sides(pairs: DataFrame, sides: DataFrame, columns: Sequence[str],
                  date: str = "game_date", code: str = "team") -> DataFrame:
     """Inner-join each side's row of ``sides`` onto (date, team_a, team_b) pairs."""
+    keyed = sides.repartition(date, code)
     out = pairs
     for suffix in ("_a", "_b"):
-        side = sides.select(F.col(date), *side_columns(sides, columns, suffix, code))
+        side = keyed.select(F.col(date), *side_columns(keyed, columns, suffix, code))
         out = out.join(side, [date, f"{code}{suffix}"], "inner")
     return out

@@ -22,6 +22,7 @@ from courtline.operators.timeseries import last_n_dates, series_window, with_ema
 from courtline.plans import sql_common
 from courtline.plans.team_form import TEAM_ORDER, team_form
 from courtline.session import output_root
+from courtline.sources.files import replace_partitions
 from courtline.sources.tables import box_scores, teams
 
 FORM_COLUMNS = ["ema5", "ema10", "rest_days", "win"]
@@ -72,9 +73,7 @@ def save_matchup_features(spark: SparkSession, data_dir: str, path: str | None =
     Dynamic partition overwrite replaces only the days present in this run.
     """
     path = path or f"{output_root(spark)}/matchup_features"
-    df = matchup_features(spark, data_dir)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy("game_date").parquet(path)
+    replace_partitions(matchup_features(spark, data_dir), path, ["game_date"])
     return path
 
 

@@ -113,3 +113,11 @@ def test_cleaning_golden(spark):
     assert (report.rows_in, report.rows_out, report.rows_removed, report.duplicates_in_input,
             report.columns_dropped, report.nulls_before_fill, report.nulls_after_fill) == \
         (8, 4, 4, 2, 1, 2 + 4 * absent, 0)
+
+
+def test_save_matchup_features_round_trip(spark, scratch):
+    folder = _write(spark, {"box_scores": (_box_rows(GAMES), BOX_SCORES), "teams": (TEAM_ROWS, TEAMS)})
+    path = matchups.save_matchup_features(spark, folder, os.path.join(scratch, "saved_matchups"))
+    back = spark.read.parquet(path)
+    assert back.count() == len(EXPECTED)
+    assert sorted(os.listdir(path))[:1] == ["_written"] or any(n.startswith("game_date=") for n in os.listdir(path))
