@@ -87,4 +87,8 @@ def materialize(df):
     recomputes nothing upstream.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while the checkpoint is written, so the lineage is computed once, not twice.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from courtline.operators.versions import latest_by
-from courtline.session import ensure_checkpoint_dir
+from courtline.session import ensure_checkpoint_dir, materialize
 from courtline.sources.files import child_folders, exists, is_complete, is_written, replace_partitions
 
 VERSION = "version="
@@ -52,7 +52,7 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
             current = current.join(touched, list(partition_by), "left_semi")
         updates = current.unionByName(updates)
     ensure_checkpoint_dir(spark)
-    merged = latest_by(updates, keys, order).checkpoint()
+    merged = materialize(latest_by(updates, keys, order))
     if partitioned:
         replace_partitions(merged, path, partition_by)
         return spark.read.parquet(path).select(*updates.columns)

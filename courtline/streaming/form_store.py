@@ -30,7 +30,7 @@ from courtline.operators.matchups import pair_same_day
 from courtline.operators.timeseries import with_emas, with_rest_days
 from courtline.plans.matchups import FORM_COLUMNS, matchup_columns
 from courtline.schemas import BOX_SCORES
-from courtline.session import dataset_root, ensure_checkpoint_dir
+from courtline.session import dataset_root, ensure_checkpoint_dir, materialize
 from courtline.sources.tables import teams as read_teams
 from courtline.streaming.common import (file_stream, overwrite_partitions, read_or_empty,
                                         run_until_caught_up, stream_checkpoint)
@@ -85,8 +85,8 @@ class FormStore:
                 .select("game_date", "team", *TEAM_STAT_NAMES, "win"))
         series = kept.unionByName(fresh.select("game_date", "team", *TEAM_STAT_NAMES, "win"))
         series = with_rest_days(with_emas(series, "team", ["game_date"]), "team", ["game_date"])
-        changed = (series.join(start, "team").where(F.col("game_date") >= F.col("_from"))
-                   .drop("_from").checkpoint())
+        changed = materialize(series.join(start, "team").where(F.col("game_date") >= F.col("_from"))
+                              .drop("_from"))
         new_months = replace_rows(self.spark, self.sides, SIDE_SCHEMA, with_month(changed.select(*SIDE_COLUMNS)),
                                   ["game_date", "team"])
         if self.teams is not None:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from courtline.operators.aggregates import TEAM_STAT_NAMES, team_game_stats
 from courtline.operators.lines import player_lines
 from courtline.schemas import BOX_SCORES
-from courtline.session import dataset_root, ensure_checkpoint_dir
+from courtline.session import dataset_root, ensure_checkpoint_dir, materialize
 from courtline.streaming.common import (append_partitions, file_stream, overwrite_partitions, read_or_empty,
                                         run_until_caught_up, stream_checkpoint, write_batch)
 
@@ -40,7 +40,7 @@ def merge_lines(spark: SparkSession, store: str, new_lines: DataFrame) -> DataFr
     column prunes the rest), and set difference compares rows with nulls
     equal, so a replayed batch appends nothing.
     """
-    new_lines = new_lines.select(*LINE_SCHEMA.fieldNames()).distinct().checkpoint()
+    new_lines = materialize(new_lines.select(*LINE_SCHEMA.fieldNames()).distinct())
     touched = new_lines.select("game_date").distinct()
     current = read_or_empty(spark, store, LINE_SCHEMA).join(touched, "game_date", "left_semi")
     missing = new_lines.subtract(current.select(*LINE_SCHEMA.fieldNames()))
@@ -63,7 +63,7 @@ def replace_rows(spark: SparkSession, path: str, schema: T.StructType, fresh: Da
     months = fresh.select("game_month").distinct()
     old = read_or_empty(spark, path, schema).join(months, "game_month", "left_semi")
     kept = old.join(fresh.select(*keys), keys, "left_anti")
-    new_months = kept.unionByName(fresh.select(*schema.fieldNames())).checkpoint()
+    new_months = materialize(kept.unionByName(fresh.select(*schema.fieldNames())))
     overwrite_partitions(new_months, path, ["game_month"])
     return new_months
 
