@@ -52,3 +52,42 @@ def last_n_dates(lines: DataFrame, key: str, date: str = "game_date", n: int = 1
     w = Window.partitionBy(key).orderBy(F.col(date).desc())
     kept = days.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
     return lines.join(kept, [key, date], "left_semi")
+
+
+def segmented_series(lines: DataFrame, key: str, segment: Column | str, within: Sequence[Column],
+                     halo: int, segment_desc: bool = True) -> tuple[DataFrame, WindowSpec]:
+    """Split each key's ordered series into segments (one per ``segment`` value) with a halo.
+
+    The series of a key runs by ``segment`` (descending by default) and then by
+    ``within``. Every row gets its global position ``_p`` in that order;
+    segment offsets come from a per-(key, segment) count, a table with one row
+    per segment. Each segment then receives, as halo rows, the ``halo`` rows
+    that precede it in the key's series, so a window of up to ``halo + 1``
+    rows evaluated per (key, segment) equals the same window over the whole
+    series. A key holding many rows is thereby spread over its segments
+    instead of one task.
+
+    Returns the rows (own rows with ``_halo`` false, halo copies with true,
+    ``_chunk`` naming the segment they serve) and the window to evaluate on.
+    """
+    seg_col = F.col(segment) if isinstance(segment, str) else segment
+    seg_order = F.col("_seg").desc() if segment_desc else F.col("_seg").asc()
+    numbered = (lines.withColumn("_seg", seg_col)
+                .withColumn("_i", F.row_number().over(Window.partitionBy(key, "_seg").orderBy(*within))))
+    segs = numbered.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(key).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
+    segs = segs.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    rows = (numbered.join(segs.select(key, "_seg", "_start"), [key, "_seg"])
+            .withColumn("_p", F.col("_start") + F.col("_i")).drop("_i", "_start"))
+    src = segs.select(key, F.col("_seg").alias("_src"), F.col("_start").alias("_s0"), "_c")
+    dst = segs.select(key, F.col("_seg").alias("_dst"), F.col("_start").alias("_d0"))
+    # Segments of one key are few (one row each), so this join per key stays small.
+    ahead = (F.col("_src") > F.col("_dst")) if segment_desc else (F.col("_src") < F.col("_dst"))
+    feeds = (src.join(dst, key).where(ahead & (F.col("_s0") + F.col("_c") > F.col("_d0") - halo))
+             .select(key, "_src", "_dst", (F.col("_d0") - halo + 1).alias("_lo"), F.col("_d0").alias("_hi")))
+    copies = (rows.join(feeds, (rows[key] == feeds[key]) & (rows["_seg"] == feeds["_src"]))
+              .where((F.col("_p") >= F.col("_lo")) & (F.col("_p") <= F.col("_hi")))
+              .select(rows["*"], F.col("_dst").alias("_chunk"), F.lit(True).alias("_halo")))
+    own = rows.withColumn("_chunk", F.col("_seg")).withColumn("_halo", F.lit(False))
+    window = Window.partitionBy(key, "_chunk").orderBy("_p")
+    return own.unionByName(copies).drop("_seg"), window

@@ -74,3 +74,21 @@ def test_rest_days_and_last_n(spark):
                    ("ORL", d(2024, 11, 2)): 0}
     kept = last_n_dates(df, "team", n=2).collect()
     assert sorted(r.n for r in kept) == [2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("halo", [1, 2, 5])
+def test_segmented_series_equals_whole_series_window(spark, halo):
+    import random
+    rng = random.Random(halo)
+    rows = [(k, dt.date(2024, 1, 1 + d), i, float(rng.randint(0, 50)))
+            for k in ("a", "b") for d in range(6) for i in range(rng.randint(1, 4))]
+    df = spark.createDataFrame(rows, "k string, d date, i int, x double")
+    whole = Window.partitionBy("k").orderBy(F.col("d").desc(), F.col("i").desc())
+    frame = whole.rowsBetween(-halo, 0)
+    want = {(r.k, r.d, r.i): (r.s, r.prev) for r in df.select(
+        "k", "d", "i", F.sum("x").over(frame).alias("s"), F.lag("d").over(whole).alias("prev")).collect()}
+    from courtline.operators.timeseries import segmented_series
+    parts, w = segmented_series(df, "k", "d", [F.col("i").desc()], halo)
+    got = parts.select("k", "d", "i", "_halo", F.sum("x").over(w.rowsBetween(-halo, 0)).alias("s"),
+                       F.lag("d").over(w).alias("prev")).where(~F.col("_halo")).collect()
+    assert {(r.k, r.d, r.i): (r.s, r.prev) for r in got} == want
