@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.plans import matchups, quality, team_form
+from courtline.operators.lines import dated_lines
 from courtline.plans.team_form import TEAM_POINTS_EMA_ADJUSTED_SQL
 from courtline.streaming import cleaning, form_store, games, team_stats
 from tests.compare import assert_frames_close, assert_same_rows
@@ -92,3 +93,45 @@ def test_form_store_batch_replay_changes_nothing(spark, sf0001):
     box = spark.read.parquet(os.path.join(landing, "box_scores-000.parquet"))
     expected = team_form.team_form_from_box(box).select("game_date", "team", "pts", "rest_days")
     assert_frames_close(store.side_table(), expected)
+
+
+def _copy_file(src: str, landing: str, name: str, stamp: int) -> None:
+    with open(src, "rb") as f_in, open(os.path.join(landing, name), "wb") as f_out:
+        f_out.write(f_in.read())
+    os.utime(os.path.join(landing, name), (stamp, stamp))
+
+
+def test_streams_resume_after_restart_without_loss_or_repeats(spark, sf0001):
+    parts = land_in_batches(spark, sf0001, 3)
+    files = sorted(f for f in os.listdir(parts) if f.startswith("box_scores-"))
+    landing, out, ck = (tempfile.mkdtemp(prefix=p) for p in ("land-", "out-", "ck-"))
+    clean_out, clean_ck = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp(prefix="cleanck-")
+    for k, name in enumerate(files):
+        _copy_file(os.path.join(parts, name), landing, name, 1_700_000_000 + k)
+        # Each run is a restart: it resumes from the checkpoint and takes only the new file.
+        totals = team_stats.team_stats_stream(spark, landing, out, ck)
+        clean, _ = cleaning.clean_box_score_stream(spark, landing, clean_out, clean_ck)
+    box = spark.read.parquet(os.path.join(sf0001, "box_scores.parquet"))
+    lines = team_stats.player_lines(box)
+    expected = team_stats.team_game_stats(lines.where(team_stats.accepted(lines))).select(
+        "game_date", "team", *team_stats.TEAM_STAT_NAMES)
+    assert_frames_close(spark.read.parquet(totals).select(*expected.columns), expected)
+    assert_frames_close(spark.read.parquet(clean).select(*box.columns), dated_lines(box))
+
+
+def test_feed_merge_resumes_and_replays_without_change(spark, sf0001):
+    landing, out, ck = (tempfile.mkdtemp(prefix=p) for p in ("fland-", "fout-", "fck-"))
+    feeds = spark.read.parquet(os.path.join(sf0001, "game_feeds.parquet"))
+    cut = feeds.selectExpr("percentile_approx(response_id, 0.5)").first()[0]
+    for k, part in enumerate([feeds.where(F.col("response_id") <= cut), feeds.where(F.col("response_id") > cut)]):
+        target = os.path.join(landing, f"tmp-{k}")
+        part.coalesce(1).write.parquet(target)
+        src = [f for f in os.listdir(target) if f.endswith(".parquet")][0]
+        _copy_file(os.path.join(target, src), landing, f"game_feeds-{k}.parquet", 1_700_000_000 + k)
+        path = games.merge_feed_stream(spark, landing, out, ck)
+    from courtline.sources.merge import read_current
+    got = read_current(spark, path).select(*quality.GAME_COLUMNS)
+    assert_same_rows(got, quality.LATEST_GAME_RECORDS_SQL, sf0001)
+    again = games.merge_feed_stream(spark, landing, out, ck)
+    assert_same_rows(read_current(spark, again).select(*quality.GAME_COLUMNS), quality.LATEST_GAME_RECORDS_SQL,
+                     sf0001)
