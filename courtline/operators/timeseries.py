@@ -51,7 +51,7 @@ def last_n_dates(lines: DataFrame, key: str, date: str = "game_date", n: int = 1
     days = lines.select(key, date).distinct()
     w = Window.partitionBy(key).orderBy(F.col(date).desc())
     kept = days.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
-    return lines.join(kept, [key, date], "left_semi")
+    return lines.join(kept, [key, date], "left_semi").select(*lines.columns)
 
 
 def segmented_series(lines: DataFrame, key: str, segment: Column | str, within: Sequence[Column],

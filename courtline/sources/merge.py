@@ -45,17 +45,18 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     """Upsert ``updates`` into the table at ``path``; returns the table's new current rows."""
     partitioned = bool(partition_by)
     current = read_current(spark, path, partitioned)
+    columns = updates.columns
     if current is not None:
-        current = current.select(*updates.columns)
+        current = current.select(*columns)
         if partitioned:
             touched = updates.select(*partition_by).distinct()
-            current = current.join(touched, list(partition_by), "left_semi")
+            current = current.join(touched, list(partition_by), "left_semi").select(*updates.columns)
         updates = current.unionByName(updates)
     ensure_checkpoint_dir(spark)
     merged = materialize(latest_by(updates, keys, order))
     if partitioned:
         replace_partitions(merged, path, partition_by)
-        return spark.read.parquet(path).select(*updates.columns)
+        return spark.read.parquet(path).select(*columns)
     versions = committed_versions(spark, path) if exists(spark, path) else []
     target = f"{path}/{VERSION}{(versions[-1] + 1) if versions else 0}"
     merged.write.mode("overwrite").parquet(target)
