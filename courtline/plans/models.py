@@ -186,10 +186,16 @@ def train_player_network(spark: SparkSession, data_dir: str, max_epochs: int = 3
     bundle = NetworkBundle(scaler, spec, params)
     path = f"{_models_root(spark, data_dir)}/player_points_network"
     bundle.save(spark, path)
+    history_table(spark, history).coalesce(1).write.mode("overwrite").parquet(f"{path}/history")
     scored = predict(_test(scaled), params, spec)
     return bundle, history, scored, path
 
 
+def history_table(spark: SparkSession, history) -> DataFrame:
+    rows = [(e, tl, vl, e == history.best_epoch) for e, tl, vl in history.epochs]
+    return spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double, best boolean")
+
+
 def train_player_points_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the player-points network; one row of held-out metrics and training facts."""
     _, history, scored, path = train_player_network(spark, data_dir)
@@ -197,10 +203,15 @@ def train_player_points_network(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-epoch training and validation loss of the player-points network; the best epoch flagged."""
-    _, history, _, _ = train_player_network(spark, data_dir)
-    rows = [(e, tl, vl, e == history.best_epoch) for e, tl, vl in history.epochs]
-    return spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double, best boolean")
+    """Per-epoch training and validation loss of the player-points network; the best epoch flagged.
+
+    The history is saved with the network bundle; it is read from there when
+    the bundle for this input exists, else the network is trained first.
+    """
+    path = f"{_models_root(spark, data_dir)}/player_points_network/history"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        train_player_network(spark, data_dir)
+    return spark.read.parquet(path)
 
 
 def matchup_network_rows(spark: SparkSession, data_dir: str, label: str = "total_points") -> DataFrame:
