@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-FEED_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
+FEED_DATE_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                     r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
 
 
 def _col(c) -> Column:

@@ -17,6 +17,7 @@ from courtline.ml.features import assemble, with_split
 from courtline.ml.metrics import regression_metrics
 from courtline.ml.network import COMPACT, DEEP, NetworkSpec, NetworkTrainer, predict
 from courtline.ml.scaler import PopulationScaler
+from courtline.operators.lines import TEAM_TOTALS
 from courtline.operators.aggregates import team_prediction_totals
 from courtline.operators.cleaning import numeric_columns
 from courtline.operators.profiling import binned_agreement
@@ -258,7 +259,9 @@ def predict_team_points(spark: SparkSession, data_dir: str) -> DataFrame:
         train_player_network(spark, data_dir)
     bundle = NetworkBundle.load(spark, path)
     slate = fixture_slate_teams(spark, data_dir).select("team").distinct()
-    lines = cleaned_box_scores(box_scores(spark, data_dir)).join(slate, "team", "left_semi")
+    # The totals line of a team repeats what its players scored.
+    lines = cleaned_box_scores(box_scores(spark, data_dir)).where(F.col("player") != TEAM_TOTALS).join(
+        slate, "team", "left_semi")
     return team_prediction_totals(score_lines(lines, bundle))
 
 

@@ -1,7 +1,7 @@
 """Dated snapshots: one folder per run date under a dataset root.
 
 A snapshot is written as ``<root>/snapshot_date=yyyy-MM-dd/``. A rerun on the
-same day replaces only that day's folder (dynamic partition overwrite), older
+same day replaces only that day's folder, older
 snapshots stay. Readers take the newest snapshot or a named one; listing the
 folder names is a metadata call, so no data is scanned to find the latest.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtline.sources.files import child_folders
 
@@ -28,15 +27,13 @@ def write_snapshot(df: DataFrame, root: str, date: dt.date | str | None = None,
                    fmt: str = "parquet", header: bool = True) -> str:
     """Write ``df`` as the snapshot of ``date`` (today by default); returns its folder."""
     day = run_date(date)
-    writer = (df.withColumn(PARTITION, F.lit(day))
-              .write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy(PARTITION)
-              .format(fmt))
+    folder = f"{root.rstrip('/')}/{PARTITION}={day}"
+    # The day's own folder is the target, so a rerun without rows replaces it too.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", str(header).lower())
-    writer.save(root)
-    return f"{root.rstrip('/')}/{PARTITION}={day}"
+    writer.save(folder)
+    return folder
 
 
 def snapshot_dates(spark: SparkSession, root: str) -> list[str]:

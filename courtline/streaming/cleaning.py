@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.functions.dates import iso_date
 from courtline.schemas import BOX_SCORES
 from courtline.session import dataset_root
-from courtline.streaming.common import file_stream, run_until_caught_up, stream_checkpoint, write_batch
+from courtline.sources.files import child_folders
+from courtline.streaming.common import (file_stream, run_until_caught_up, stream_checkpoint, table_files,
+                                        write_batch)
 
 COLUMNS = BOX_SCORES.fieldNames()
 
 
-def cleaning_stream(raw: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Drop repeated rows with bounded state, then type the date.
+def unseen_rows(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Distinct ``rows`` that no other batch has written to ``path``, however late they arrive.
 
-    Identical rows share their ``ingested_at``, so deduplicating on all columns
-    under a watermark on ingested_at (as an event-time timestamp) lets Spark evict state once the stream
-    has moved ``dedupe_delay`` past a row; lines late for their game are
-    still kept, lateness of the game date is not a drop rule.
+    Repeats share their ``ingested_at``, so only stored rows of the batch's own span are compared;
+    the filter reaches the scan. Rows of an earlier attempt at the same batch do not count.
     """
-    timed = raw.withColumn("_event", F.col("ingested_at").cast("timestamp"))
-    unique = timed.withWatermark("_event", dedupe_delay).dropDuplicates([*COLUMNS, "_event"])
-    return unique.drop("_event").withColumn("_day", iso_date("game_date"))
+    spark = rows.sparkSession
+    if not child_folders(spark, path):
+        return rows.distinct()
+    first, last = rows.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    stored = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path).where(
+        (F.col("batch_id") != batch_id) & F.col("ingested_at").between(F.lit(first), F.lit(last)))
+    return rows.subtract(stored.select(*rows.columns))
 
 
 def clean_box_score_stream(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
@@ -32,14 +37,14 @@ def clean_box_score_stream(spark: SparkSession, source_dir: str, out_root: str,
     clean_path, quarantine_path = f"{out_root}/clean", f"{out_root}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn("_day", iso_date("game_date")).persist()
         good = batch.where(F.col("_day").isNotNull()).withColumn("game_date", F.col("_day")).drop("_day")
         bad = batch.where(F.col("_day").isNull()).drop("_day")
-        write_batch(good, clean_path, batch_id)
-        write_batch(bad, quarantine_path, batch_id)
+        write_batch(unseen_rows(good, clean_path, batch_id), clean_path, batch_id)
+        write_batch(unseen_rows(bad, quarantine_path, batch_id), quarantine_path, batch_id)
         batch.unpersist()
 
-    stream = cleaning_stream(file_stream(spark, source_dir, BOX_SCORES, glob, max_files))
+    stream = file_stream(spark, source_dir, BOX_SCORES, glob, max_files)
     run_until_caught_up(stream, handle, checkpoint, None)
     return clean_path, quarantine_path
 
@@ -47,9 +52,9 @@ def clean_box_score_stream(spark: SparkSession, source_dir: str, out_root: str,
 def streaming_box_score_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the box scores of ``data_dir`` through cleaning; return the clean table's content."""
     out = f"{dataset_root(spark, data_dir)}/stream_box_scores"
-    clean, _ = clean_box_score_stream(spark, data_dir, out,
-                                      stream_checkpoint(spark, "box_score_cleaning", data_dir),
-                                      glob="box_scores.parquet")
+    source, glob = table_files(spark, data_dir, "box_scores")
+    clean, _ = clean_box_score_stream(spark, source, out,
+                                      stream_checkpoint(spark, "box_score_cleaning", data_dir), glob)
     return spark.read.parquet(clean).select(*COLUMNS)
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.session import checkpoint_root, ensure_checkpoint_dir, source_tag
-from courtline.sources.files import WRITTEN, is_written, replace_partitions, write_marker
+from courtline.sources.files import WRITTEN, is_folder, is_written, replace_partitions, write_marker
+from courtline.sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob: str,
@@ -22,6 +23,24 @@ def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob
     return reader.parquet(source_dir)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream table ``name`` from.
+
+    A table stored as a folder of part files is streamed from that folder. A table that is one file
+    cannot be a stream source, so its parent folder is, narrowed to the file's name.
+    """
+    path = table_path(data_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
+def touched(df: DataFrame, column: str) -> Column:
+    """Filter on the values that ``df`` has in a date or month partition column.
+
+    They are literals, so a scan reads only these partitions; the calendar bounds their number.
+    """
+    return F.col(column).isin([row[0] for row in df.select(column).distinct().collect()])
+
+
 def stream_checkpoint(spark: SparkSession, job: str, source_dir: str) -> str:
     """Checkpoint folder of one job over one source, on the shared checkpoint storage."""
     return f"{checkpoint_root(spark)}/{job}-{source_tag(source_dir)}"

@@ -33,7 +33,7 @@ from courtline.schemas import BOX_SCORES
 from courtline.session import dataset_root, ensure_checkpoint_dir, materialize
 from courtline.sources.tables import teams as read_teams
 from courtline.streaming.common import (file_stream, overwrite_partitions, read_or_empty,
-                                        run_until_caught_up, stream_checkpoint)
+                                        run_until_caught_up, stream_checkpoint, table_files)
 from courtline.streaming.team_stats import merge_lines, replace_rows, with_month
 
 SIDE_SCHEMA = T.StructType(
@@ -108,14 +108,15 @@ def maintain(spark: SparkSession, source_dir: str, root: str, checkpoint: str, t
 def upsert_team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team form table (pts, adjusted EMAs, rest days per team-game) merged batch by batch."""
     root = f"{dataset_root(spark, data_dir)}/team_form_store"
-    store = maintain(spark, data_dir, root, stream_checkpoint(spark, "team_form_store", data_dir), None,
-                     glob="box_scores.parquet")
+    source, glob = table_files(spark, data_dir, "box_scores")
+    store = maintain(spark, source, root, stream_checkpoint(spark, "team_form_store", data_dir), None, glob)
     return store.side_table().select("game_date", "team", "pts", "ema5", "ema10", "rest_days")
 
 
 def incremental_matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship matchup table kept current batch by batch, rewriting only touched days."""
     root = f"{dataset_root(spark, data_dir)}/matchup_store"
-    store = maintain(spark, data_dir, root, stream_checkpoint(spark, "matchup_store", data_dir),
-                     read_teams(spark, data_dir), glob="box_scores.parquet")
+    source, glob = table_files(spark, data_dir, "box_scores")
+    store = maintain(spark, source, root, stream_checkpoint(spark, "matchup_store", data_dir),
+                     read_teams(spark, data_dir), glob)
     return store.pair_table().select(*matchup_columns(True))

@@ -16,7 +16,7 @@ from courtline.plans.quality import GAME_COLUMNS, game_order, game_versions
 from courtline.schemas import GAME_FEEDS
 from courtline.session import dataset_root
 from courtline.sources.merge import merge_latest, read_current
-from courtline.streaming.common import file_stream, run_until_caught_up, stream_checkpoint, write_batch
+from courtline.streaming.common import file_stream, run_until_caught_up, stream_checkpoint, table_files, write_batch
 
 
 def merge_feed_stream(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
@@ -38,7 +38,7 @@ def merge_feed_stream(spark: SparkSession, source_dir: str, out_root: str, check
 def incremental_game_records_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed responses of ``data_dir`` into the current-games table; return it."""
     out = f"{dataset_root(spark, data_dir)}/stream_games"
-    path = merge_feed_stream(spark, data_dir, out, stream_checkpoint(spark, "game_records_merge", data_dir),
-                             glob="game_feeds.parquet")
+    source, glob = table_files(spark, data_dir, "game_feeds")
+    path = merge_feed_stream(spark, source, out, stream_checkpoint(spark, "game_records_merge", data_dir), glob)
     current = read_current(spark, path)
     return current.select(*GAME_COLUMNS)

@@ -20,7 +20,7 @@ from courtline.operators.lines import player_lines
 from courtline.schemas import BOX_SCORES
 from courtline.session import dataset_root, ensure_checkpoint_dir, materialize
 from courtline.streaming.common import (append_partitions, file_stream, overwrite_partitions, read_or_empty,
-                                        run_until_caught_up, stream_checkpoint, write_batch)
+                                        run_until_caught_up, stream_checkpoint, table_files, touched, write_batch)
 
 ACCEPT_DAYS = 31
 LINE_SCHEMA = T.StructType([f if f.name != "game_date" else T.StructField("game_date", T.DateType())
@@ -36,16 +36,15 @@ def accepted(lines: DataFrame, days: int = ACCEPT_DAYS) -> F.Column:
 def merge_lines(spark: SparkSession, store: str, new_lines: DataFrame) -> DataFrame:
     """Append the lines the store lacks; return every stored line of the touched days.
 
-    Only the touched day partitions are read (the semi join on the partition
-    column prunes the rest), and set difference compares rows with nulls
+    Only the touched day partitions are read, and set difference compares rows with nulls
     equal, so a replayed batch appends nothing.
     """
     new_lines = materialize(new_lines.select(*LINE_SCHEMA.fieldNames()).distinct())
-    touched = new_lines.select("game_date").distinct()
-    current = read_or_empty(spark, store, LINE_SCHEMA).join(touched, "game_date", "left_semi")
+    days = touched(new_lines, "game_date")
+    current = read_or_empty(spark, store, LINE_SCHEMA).where(days)
     missing = new_lines.subtract(current.select(*LINE_SCHEMA.fieldNames()))
     append_partitions(missing, store, ["game_date"])
-    return read_or_empty(spark, store, LINE_SCHEMA).join(touched, "game_date", "left_semi")
+    return read_or_empty(spark, store, LINE_SCHEMA).where(days)
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -60,8 +59,8 @@ def replace_rows(spark: SparkSession, path: str, schema: T.StructType, fresh: Da
     The derived tables hold one row per team-game or pair, so a month
     partition stays small at any scale; untouched months are not read.
     """
-    months = fresh.select("game_month").distinct()
-    old = read_or_empty(spark, path, schema).join(months, "game_month", "left_semi")
+    fresh = materialize(fresh)
+    old = read_or_empty(spark, path, schema).where(touched(fresh, "game_month"))
     kept = old.join(fresh.select(*keys), keys, "left_anti")
     new_months = materialize(kept.unionByName(fresh.select(*schema.fieldNames())))
     overwrite_partitions(new_months, path, ["game_month"])
@@ -96,8 +95,8 @@ def team_stats_stream(spark: SparkSession, source_dir: str, out_root: str, check
 def streaming_team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the box scores of ``data_dir`` into live team-game totals; return the totals table."""
     out = f"{dataset_root(spark, data_dir)}/stream_team_stats"
-    path = team_stats_stream(spark, data_dir, out, stream_checkpoint(spark, "team_game_stats", data_dir),
-                             glob="box_scores.parquet")
+    source, glob = table_files(spark, data_dir, "box_scores")
+    path = team_stats_stream(spark, source, out, stream_checkpoint(spark, "team_game_stats", data_dir), glob)
     return spark.read.parquet(path).select("game_date", "team", *TEAM_STAT_NAMES)
 
 

@@ -52,3 +52,20 @@ def test_latest_lines_merge_is_idempotent(spark, sf0001):
     again = quality.latest_box_score_lines(spark, sf0001)
     assert (again.columns, sorted(again.collect())) == before
     assert again.groupBy("player", "team", "game_date").count().where(F.col("count") > 1).count() == 0
+
+
+def test_a_rerun_without_rows_replaces_the_days_snapshot(spark, tmp_path):
+    from courtline.sources.snapshots import read_snapshot, write_snapshot
+    rows = spark.range(3)
+    write_snapshot(rows, str(tmp_path), "2024-01-01")
+    write_snapshot(rows, str(tmp_path), "2024-01-02")
+    write_snapshot(rows.limit(0), str(tmp_path), "2024-01-02")
+    assert read_snapshot(spark, str(tmp_path)).count() == 0
+    assert read_snapshot(spark, str(tmp_path), "2024-01-01").count() == 3
+
+
+def test_feed_dates_take_only_real_times(spark):
+    from courtline.functions.dates import feed_date
+    texts = ["2024-01-01", "2024-01-01T00:00:00.000Z", "2024-01-01T", "2024-01-01Tnonsense", "2024-01-01T25:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    assert [r[0] is not None for r in df.select(feed_date("d")).collect()] == [True, True, False, False, False]

@@ -135,3 +135,22 @@ def test_feed_merge_resumes_and_replays_without_change(spark, sf0001):
     again = games.merge_feed_stream(spark, landing, out, ck)
     assert_same_rows(read_current(spark, again).select(*quality.GAME_COLUMNS), quality.LATEST_GAME_RECORDS_SQL,
                      sf0001)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_tables_of_many_files_are_read_whole(spark, sf0001, tmp_path, job, sql):
+    for name in ("box_scores", "game_feeds", "teams"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), sql, sf0001)
+
+
+def test_streamed_cleaning_keeps_rows_that_land_last(spark, sf0001):
+    landing = land_in_batches(spark, sf0001, 3)
+    files = sorted(f for f in os.listdir(landing) if f.startswith("box_scores-"))
+    for age, name in enumerate(reversed(files)):  # the oldest rows land last
+        os.utime(os.path.join(landing, name), (1_700_000_000 + age, 1_700_000_000 + age))
+    root, checkpoint = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp(prefix="ck-")
+    for _ in range(2):
+        clean, _ = cleaning.clean_box_score_stream(spark, landing, root, checkpoint, max_files=1)
+        assert_same_rows(spark.read.parquet(clean).select(*cleaning.COLUMNS),
+                         cleaning.STREAMING_BOX_SCORE_CLEANING_SQL, sf0001)
