@@ -108,11 +108,14 @@ def _written(spans: Column) -> Column:
                                      s["end"].cast("string"))), ",")
 
 
+def _of_kind(kind: str) -> Column:
+    return F.filter("secrets", lambda s: s["kind"] == kind)
+
+
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per fixed format, a digest of their spans, and all spans."""
     found = scan_secrets(scan(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-              .alias(f"n_{kind}") for kind in KINDS[:3]]
+    counts = [F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]]
     fixed = F.filter("secrets", lambda s: s["kind"] != "entropy")
     return found.select("doc_id", *counts, F.sha2(_written(fixed), 256).alias("base_sha256"),
                         _written(F.col("secrets")).alias("spans"))
