@@ -35,7 +35,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 #: and alphabets.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-    r"|(?:/?[a-z]+)+/[a-z0-9/_-]*|.*(?:0123456789|abcdefghij|example).*", re.IGNORECASE)
+    r"|/?[a-z]+/[a-z0-9/_-]*|.*(?:0123456789|abcdefghij|example).*", re.IGNORECASE)
 
 _COUNT_BITS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
