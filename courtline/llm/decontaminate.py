@@ -3,7 +3,8 @@
 An item may differ by a number of character edits. Cut into one piece more than that number, it must
 leave at least one piece intact (the pigeonhole principle). An automaton finds all pieces of all
 items in one pass over a text, and Myers' bit-parallel edit distance verifies the place around each
-hit. Texts are compared as lower-case words joined by one space.
+hit: first with the neighbouring pieces, to which the same principle applies, and then with the whole
+item. Texts are compared as lower-case words joined by one space.
 """
 
 from __future__ import annotations
@@ -66,18 +67,38 @@ class ItemFinder:
     """Finds the closest place of each of a bounded set of items in a text."""
 
     def __init__(self, items: Iterable[tuple[int, str]], rate: float = ERROR_RATE):
-        self.items = [(item, text, int(rate * len(text))) for item, text in items if text]
+        self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, text, edits) in enumerate(self.items):
+        for number, (item, text) in enumerate((item, text) for item, text in items if text):
+            edits = int(rate * len(text))
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                pieces.setdefault(text[a:b], []).append((number, b))
+            self.items.append((item, text, edits, cuts))
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                pieces.setdefault(text[a:b], []).append((number, i))
         self.pieces = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.pieces.add_word(piece, places)
         if pieces:
             self.pieces.make_automaton()
 
+    def neighbours_fit(self, number: int, piece: int, start: int, text: str) -> bool:
+        """Whether the pieces around a hit may be part of a copy of the item that begins at ``start``.
+
+        Pieces are grouped by two, four and so on. If every group of m pieces had m edits or more, so
+        would the item; so some piece of each copy lies in groups that all have fewer.
+        """
+        _, item, edits, cuts = self.items[number]
+        size = 2
+        while size <= edits:
+            first = piece // size * size
+            last = min(first + size, edits + 1)
+            most = last - first - 1
+            window = text[max(0, start + cuts[first] - most):start + cuts[last] + most]
+            if most and not closest_end(item[cuts[first]:cuts[last]], window, most):
+                return False
+            size *= 2
+        return True
+
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item_id, distance, start, end) per item found; places are those of normalised text.
 
@@ -88,16 +109,18 @@ class ItemFinder:
         seen: dict[int, int] = {}
         found: dict[int, tuple[int, int, int]] = {}
         for last, places in self.pieces.iter(text):
-            for number, offset in places:
-                _, item, edits = self.items[number]
-                start = last + 1 - offset
+            for number, piece in places:
+                _, item, edits, cuts = self.items[number]
+                start = last + 1 - cuts[piece + 1]
                 # Pieces of one copy point to about the same start; its window is searched once.
                 if found.get(number, (1,))[0] == 0 or abs(start - seen.get(number, -1 << 60)) * 2 <= edits:
                     continue
-                seen[number] = start
                 if start >= 0 and text.startswith(item, start):
                     found[number] = (0, start, start + len(item))
                     continue
+                if not self.neighbours_fit(number, piece, start, text):
+                    continue
+                seen[number] = start
                 low = max(0, start - 2 * edits)
                 match = closest_end(item, text[low:start + len(item) + 2 * edits], edits)
                 if match and (number not in found or match[0] < found[number][0]):
