@@ -11,9 +11,12 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from courtline.llm.corpus import free_name, scan, text_of
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_RUNS = 200_000
+CACHED_RUNS = 400_000
 LONGEST_CACHED = 40
 #: Python splits at these control characters; the vocabulary's pattern counts them as symbols.
 SEPARATORS = regex.compile("[\x1c-\x1f]").search
@@ -43,34 +46,54 @@ def byte_symbols() -> list[str]:
     return symbols
 
 
-def merge_word(symbols: list[int], ranks: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+def merge_word(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
     """Merge the symbols of one word until no neighbouring pair has a rank.
 
-    ``ranks`` maps a pair of ids to its rank and the id of the merged symbol.
+    ``ranks`` maps a pair of ids to its rank, and ``merged`` a rank to the id of the merged symbol. The
+    queue holds rank and place as one number; an entry is stale if the pair at its place has another
+    rank by now.
     """
     ids = list(symbols)
     end = len(ids)
     before, after = list(range(-1, end - 1)), list(range(1, end + 1))
     rank_of, push, pop = ranks.get, heapq.heappush, heapq.heappop
-    queue = [(*found, i, i + 1, ids[i], ids[i + 1])
-             for i in range(end - 1) if (found := rank_of((ids[i], ids[i + 1])))]
+    pairs = [*map(rank_of, zip(ids, ids[1:], strict=False)), None]
+    queue = [rank * end + i for i, rank in enumerate(pairs) if rank is not None]
     heapq.heapify(queue)
     while queue:
-        _, merged, left, right, was_left, was_right = pop(queue)
-        if ids[left] != was_left or after[left] != right or ids[right] != was_right:
+        rank, left = divmod(pop(queue), end)
+        if pairs[left] != rank:
             continue
-        ids[left], ids[right] = merged, -1
+        right, previous = after[left], before[left]
+        ids[left], ids[right] = merged[rank], -1
         after[left] = following = after[right]
-        previous = before[left]
+        pairs[left] = pairs[right] = None
         if following < end:
             before[following] = left
-            if found := rank_of((merged, ids[following])):
-                push(queue, (*found, left, following, merged, ids[following]))
-        if previous >= 0 and (found := rank_of((ids[previous], merged))):
-            push(queue, (*found, previous, left, ids[previous], merged))
+            pairs[left] = found = rank_of((ids[left], ids[following]))
+            if found is not None:
+                push(queue, found * end + left)
+        if previous >= 0:
+            pairs[previous] = found = rank_of((ids[previous], ids[left]))
+            if found is not None:
+                push(queue, found * end + previous)
     return [i for i in ids if i >= 0]
 
 
+class Runs(dict):
+    """Packed ids per run of text, filled in as runs are looked up; long runs are not kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, run: str) -> bytes:
+        found = self.encode(run)
+        if len(run) <= LONGEST_CACHED:
+            self[run] = found
+        return found
+
+
 class Codec:
     """Encoder and decoder of one vocabulary file whose words end in a suffix.
 
@@ -84,11 +107,13 @@ class Codec:
         model = data["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.strings = {i: s for s, i in vocab.items()} | {i: s for s, i in self.special.items()}
-        self.ranks = {}
+        strings = {i: s for s, i in vocab.items()} | {i: s for s, i in self.special.items()}
+        self.strings = pa.array([strings.get(i, "") for i in range(max(strings) + 1)], pa.large_string())
+        self.ranks, self.merged = {}, []
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.ranks[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.ranks[vocab[left], vocab[right]] = rank
+            self.merged.append(vocab[left + right])
         symbols = byte_symbols()
         self.inner = [vocab[s] for s in symbols]
         self.last = [vocab[s + suffix] for s in symbols]
@@ -97,47 +122,48 @@ class Codec:
         self.runs = regex.compile(r"\S+").findall
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")").split
-        self.recent: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
-
-    def encode_run(self, run: str) -> list[int]:
-        """Ids of a run of normalised text that holds no white space.
+        self.recent, self.older = Runs(self.encode_run), {}
 
-        Runs, and the words in them, are kept in a cache of two bounded halves: when the recent half
-        is full it replaces the older one, so frequent runs survive.
-        """
+    def encode_run(self, run: str) -> bytes:
+        """Packed ids of a run of normalised text that holds no white space."""
         found = self.older.get(run)
-        if found is None:
+        if found is not None:
+            return found
+        if not run.isalpha():
             words = self.words(run)
-            if words == [run]:
-                raw = run.encode("utf-8")
-                found = merge_word([self.inner[b] for b in raw[:-1]] + [self.last[raw[-1]]],
-                                   self.ranks)
-            else:
-                found = [i for word in words for i in self.recent.get(word) or self.encode_run(word)]
-        if len(run) <= LONGEST_CACHED:
-            if len(self.recent) >= CACHED_RUNS:
-                self.older, self.recent = self.recent, {}
-            self.recent[run] = found
-        return found
+            if words != [run]:
+                return b"".join(map(self.recent.__getitem__, words))
+        raw = run.encode("utf-8")
+        symbols = [*map(self.inner.__getitem__, raw[:-1]), self.last[raw[-1]]]
+        return array("i", merge_word(symbols, self.ranks, self.merged)).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text."""
-        ids: list[int] = []
+    def pack(self, text: str) -> bytes:
+        """Ids of a whole text as 32-bit integers.
+
+        Runs, and the words in them, are kept in a cache of two halves: when the recent half is full
+        it replaces the older one, so frequent runs survive.
+        """
+        if len(self.recent) >= CACHED_RUNS:
+            self.recent, self.older = Runs(self.encode_run), self.recent
+        packed = []
         for part in self.split_special(text) if "<|" in text else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                packed.append(array("i", [self.special[part]]).tobytes())
                 continue
             # A capital sigma becomes the plain small one everywhere, also at the end of a word.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for run in self.runs(plain) if SEPARATORS(plain) else plain.split():
-                found = self.recent.get(run)
-                ids += self.encode_run(run) if found is None else found
-        return ids
+            runs = self.runs(plain) if SEPARATORS(plain) else plain.split()
+            packed.append(b"".join(map(self.recent.__getitem__, runs)))
+        return b"".join(packed)
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a whole text."""
+        return array("i", self.pack(text)).tolist()
 
-    def decode(self, ids: list[int]) -> str:
-        """Vocabulary strings of the ids, joined by one space."""
-        return " ".join([self.strings[i] for i in ids])
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Vocabulary strings of each list of ids, joined by one space."""
+        strings = pa.ListArray.from_arrays(ids.offsets, self.strings.take(ids.values))
+        return pc.binary_join(strings, pa.scalar(" ", self.strings.type))
 
 
 def encoder(path: str):
@@ -146,13 +172,10 @@ def encoder(path: str):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(path)
         for batch in batches:
-            rows = [pa.array(codec.encode(x.as_py() or ""), pa.int32()) for x in batch]
-            offsets = [0]
-            for row in rows:
-                offsets.append(offsets[-1] + len(row))
-            yield pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()),
-                pa.concat_arrays(rows) if rows else pa.array([], pa.int32()))
+            rows = [codec.pack(x.as_py() or "") for x in batch]
+            offsets = [0, *accumulate(len(row) // 4 for row in rows)]
+            ids = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(rows))])
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     # Marked so that the optimiser never evaluates it twice for two uses of its result.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()
@@ -164,8 +187,7 @@ def decoder(path: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(path)
         for batch in batches:
-            yield pa.array([codec.decode(x.values.to_numpy().tolist()) if x.is_valid else ""
-                            for x in batch], pa.string())
+            yield codec.decode(batch).cast(pa.string())
 
     return F.arrow_udf(decode, "string").asNondeterministic()
 
