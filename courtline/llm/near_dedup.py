@@ -5,10 +5,11 @@ process whose rate is its weight, and every register keeps the first to arrive;
 register can change. Two texts agree on a register with their probability Jaccard similarity. Bands
 of registers put similar texts into common buckets.
 
-A bucket proposes only the strongest links: two maximum spanning trees over its texts that share no
-link, by estimated similarity. They join whatever any pair above a threshold would join, without
-writing all pairs down. Each proposed link is then verified on the texts' full shingles, and linked
-texts form a class. Equal texts count once throughout.
+A bucket first proposes only the strongest links: two maximum spanning trees over its texts that share
+no link, by estimated similarity. Each proposed link is verified on the texts' full shingles, and linked
+texts form a class. That joins most groups without writing all their pairs down. Where a bucket had more
+links than it proposed and its texts are still in different classes, their shingles are brought together
+and every pair across classes is compared. Equal texts count once throughout.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ REGISTERS = BANDS * BAND_SIZE
 MARGIN = 4 * math.sqrt(THRESHOLD * (1 - THRESHOLD) / REGISTERS)
 #: Texts of one bucket that a task compares at once; larger buckets are split into pairs of parts.
 PART = 2000
+#: Bytes of shingles in such a part when whole texts are compared.
+PART_BYTES = 8 << 20
 CACHED_WORDS = 200_000
 
 _words = re.compile(r"\w+").findall
@@ -127,21 +130,25 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float((1 / (left[shared] / x[shared] + right[shared] / y[shared])).sum())
 
 
-def strongest_links(codes: np.ndarray, least: float, trees: int = 2) -> list[tuple[int, int]]:
-    """Links of edge-disjoint maximum spanning forests over rows of ``codes``.
+def strongest_links(codes: np.ndarray, least: float, trees: int = 2) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links of edge-disjoint maximum spanning forests over rows of ``codes``, and rows with further links.
 
     Two rows are as similar as the share of columns that they agree on; links below ``least`` are
     left out.
     """
     n, columns = len(codes), np.ascontiguousarray(codes.T)
     taken: dict[int, list[int]] = {}
-    links = []
-    for _ in range(min(trees, n - 1)):
+    links, further = [], np.zeros(n, np.int64)
+    for tree_number in range(min(trees, n - 1)):
         reach, parent = np.full(n, -1.0), np.zeros(n, np.int64)
         outside, current, tree = np.ones(n, bool), 0, []
         for _ in range(n - 1):
             outside[current] = False
             alike = (columns == columns[:, current, None]).sum(axis=0, dtype=np.uint16) / len(columns)
+            if not tree_number:
+                near = outside & (alike >= least)
+                further += near
+                further[current] += near.sum()
             alike[taken.get(current, [])] = -1.0
             closer = outside & (alike > reach)
             reach[closer], parent[closer] = alike[closer], current
@@ -152,7 +159,39 @@ def strongest_links(codes: np.ndarray, least: float, trees: int = 2) -> list[tup
             taken.setdefault(left, []).append(right)
             taken.setdefault(right, []).append(left)
         links += tree
-    return links
+    for row, others in taken.items():
+        further[row] -= len(others)
+    return links, np.flatnonzero(further)
+
+
+def missing_links(texts: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
+    """Links of similar texts that join all ``classes`` which any similar pair would join.
+
+    Each text is compared with those after it, the largest class standing last, by a bound that no
+    similarity exceeds; only pairs above the threshold by that bound are measured.
+    """
+    order = np.argsort(classes == np.bincount(classes).argmax(), kind="stable")
+    classes, found = classes[order], []
+    apart = int((classes != classes[-1]).sum())
+    sets = [np.unique(texts[i], return_counts=True) for i in order]
+    starts = np.cumsum([0, *(len(items) for items, _ in sets)])
+    names, place = np.unique(np.concatenate([items for items, _ in sets]), return_inverse=True)
+    weights = np.concatenate([counts for _, counts in sets])
+    totals = np.add.reduceat(weights, starts[:-1])
+    own = np.zeros(len(names), weights.dtype)
+    for i in range(apart):
+        mine, after = slice(starts[i], starts[i + 1]), starts[i + 1]
+        own[place[mine]] = weights[mine]
+        here, there = own[place[after:]], weights[after:]
+        own[place[mine]] = 0
+        low = np.add.reduceat(np.minimum(here, there), starts[i + 1:-1] - after)
+        high = np.add.reduceat(np.maximum(here, there) * (here > 0), starts[i + 1:-1] - after)
+        bound = high / (totals[i] + totals[i + 1:] - low)
+        for j in i + 1 + np.flatnonzero(bound > THRESHOLD - 1e-9):
+            if classes[i] != classes[j] and similarity(texts[order[i]], texts[order[j]]) >= THRESHOLD:
+                found.append((int(order[i]), int(order[j])))
+                classes[classes == classes[j]] = classes[i]
+    return found
 
 
 _SKETCH = T.StructType([T.StructField("node", T.BinaryType()),
@@ -190,47 +229,93 @@ def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
                         for a, b in zip(left, right, strict=True)], pa.float64())
 
 
-def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Strongest links of every (bucket, cell), whose rows follow each other."""
-    rest = None
-
-    def links(frame: pd.DataFrame) -> pd.DataFrame:
-        nodes, codes = frame["node"].to_numpy(), frame["codes"].to_numpy()
+def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Frames of whole (bucket, cell) groups, whose rows follow each other, and where groups start and end."""
+    def groups(frame: pd.DataFrame) -> list[tuple[int, int]]:
         keys = frame[["bucket", "cell"]].to_numpy()
         starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1), True])
-        found = set()
-        for a, b in zip(starts[:-1], starts[1:], strict=True):
-            if b - a > 1:
-                own = np.stack([np.frombuffer(c, np.uint16) for c in codes[a:b]])
-                found.update((min(nodes[a + i], nodes[a + j]), max(nodes[a + i], nodes[a + j]))
-                             for i, j in strongest_links(own, THRESHOLD - MARGIN))
-        return pd.DataFrame(list(found), columns=["a", "b"])
+        return [(a, b) for a, b in zip(starts[:-1], starts[1:], strict=True) if b - a > 1]
 
+    rest = None
     for batch in batches:
         frame = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         last = (frame["bucket"] == frame["bucket"].iloc[-1]) & (frame["cell"] == frame["cell"].iloc[-1])
         rest = frame[last]
-        yield links(frame[~last])
+        if not last.all():
+            yield frame[~last], groups(frame[~last])
     if rest is not None:
-        yield links(rest)
+        yield rest, groups(rest)
+
+
+def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Strongest links (a, b, 0) of every cell, and (a, null, bucket) for each text with further links."""
+    for frame, groups in _cells(batches):
+        nodes, codes, buckets = (frame[c].to_numpy() for c in ("node", "codes", "bucket"))
+        found = set()
+        for a, b in groups:
+            links, further = strongest_links(np.stack([np.frombuffer(c, np.uint16) for c in codes[a:b]]),
+                                             THRESHOLD - MARGIN)
+            found.update((min(nodes[a + i], nodes[a + j]), max(nodes[a + i], nodes[a + j]), 0) for i, j in links)
+            found.update((nodes[a + i], None, buckets[a]) for i in further)
+        yield pd.DataFrame(list(found), columns=["a", "b", "bucket"])
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the classes of every cell."""
+    for frame, groups in _cells(batches):
+        nodes, shingles, roots = (frame[c].to_numpy() for c in ("node", "shingles", "root"))
+        found = set()
+        for a, b in groups:
+            classes = pd.factorize(roots[a:b])[0]
+            if classes.any():
+                found.update((nodes[a + i], nodes[a + j]) for i, j in missing_links(
+                    [np.frombuffer(x, np.uint32) for x in shingles[a:b]], classes))
+        yield pd.DataFrame(list(found), columns=["a", "b"])
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Members of buckets in cells: part i of a bucket meets every part j in a cell of its own."""
+    part, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("other")
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn(
+        "cell", F.least(part, other) * F.col("parts") + F.greatest(part, other)).drop("other", "parts")
 
 
 def proposed_links(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of nodes to verify, from their bands and codes."""
+    """Distinct pairs (a, b) of nodes to verify, from their bands and codes.
+
+    Rows without b name a node that has further links in a bucket.
+    """
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     # Similar texts meet in many bands; of buckets with the same members one is enough.
     shared = banded.groupBy("bucket").agg(
         F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("members")).where(
         "count > 1").groupBy("count", "members").agg(F.min("bucket").alias("bucket")).drop("members")
-    members = banded.join(shared, "bucket").withColumn(
-        "parts", F.ceil(F.col("count") / PART).cast("int"))
-    # Part i of a large bucket meets every part j in a cell of its own.
-    part, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("other")
-    cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "node", "bucket", (F.least(part, other) * F.col("parts") + F.greatest(part, other)).alias("cell"))
-    coded = cells.join(nodes.select("node", "codes"), "node")
+    members = banded.join(shared, "bucket").select(
+        "node", "bucket", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
+    coded = _dealt(members).join(nodes.select("node", "codes"), "node")
     dealt = coded.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
-    return dealt.mapInPandas(_propose, "a binary, b binary").distinct()
+    return dealt.mapInPandas(_propose, "a binary, b binary, bucket long").distinct()
+
+
+def joined_classes(links: DataFrame, further: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Roots of nodes, as in ``components``, by verified links and those still missing between classes.
+
+    ``further`` holds the nodes of each bucket that have links nobody has verified, and ``shingled``
+    the shingles of these nodes.
+    """
+    roots = components(links)
+    members = further.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(
+        shingled.select("node", F.length("shingles").alias("size")), "node")
+    mixed = members.groupBy("bucket").agg(
+        F.ceil(F.sum("size") / PART_BYTES).cast("int").alias("parts"), F.min("root").alias("first"),
+        F.max("root").alias("last")).where("first != last").select("bucket", "parts")
+    members = cut_lineage(members.drop("size").join(mixed, "bucket"))
+    if members.isEmpty():
+        return roots
+    dealt = _dealt(members).join(shingled, "node").repartition("bucket", "cell").sortWithinPartitions(
+        "bucket", "cell")
+    missing = dealt.mapInPandas(_compare, "a binary, b binary")
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missing))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -275,7 +360,9 @@ def near_classes(df: DataFrame, document: str = "doc_id", text: str = "text") ->
         _row_keys("document", "text")).withColumn("sketch", sketch("text"))
     rows = cut_lineage(rows.select("document", "row_1", "row_2", "sketch.*"))
     nodes = rows.select("node", "bands", "codes").dropDuplicates(["node"])
-    pairs = cut_lineage(proposed_links(nodes))
+    proposed = cut_lineage(proposed_links(nodes))
+    pairs = proposed.where("b is not null").select("a", "b")
+    further = proposed.where("b is null").select(F.col("a").alias("node"), "bucket")
 
     # One text stands for each node in a pair; only those are cut into shingles again.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -291,7 +378,8 @@ def near_classes(df: DataFrame, document: str = "doc_id", text: str = "text") ->
         shingled.withColumnsRenamed({"node": "b", "shingles": "right"}), "b").where(
         alike("left", "right") >= THRESHOLD).select("a", "b")
 
-    rooted = rows.select("document", "row_1", "row_2", "node").join(components(verified), "node", "left") \
+    roots = joined_classes(verified, further, shingled)
+    rooted = rows.select("document", "row_1", "row_2", "node").join(roots, "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min(F.struct("document", "row_1", "row_2")).alias("class"),
                                          F.count("*").alias("class_size"))

@@ -117,6 +117,43 @@ def test_near_copies_share_a_class(spark):
     assert Counter(r["doc_id"] for r in kept.collect()) == {3: 1, 4: 1, 7: 1, None: 1}
 
 
+def test_pairs_in_a_large_group_of_templated_texts_are_found(spark):
+    # Made-up texts: pairs that are just above 0.8 alike, from a template that makes all texts about 0.73 alike.
+    rng = random.Random(5)
+    template, rows = _line(rng, 1000).split(), []
+    for pair in range(100):
+        shared = {at: f"p{pair}at{at}" for at in rng.sample(range(0, 1000, 5), 6)}
+        for row in (2 * pair, 2 * pair + 1):
+            changed = {at: f"r{row}at{at}" for at in rng.sample(range(0, 1000, 5), 10)} | shared
+            rows.append((row, " ".join(changed.get(at, word) for at, word in enumerate(template))))
+    shingler = near_dedup.Shingler()
+    cut = [shingler.shingles(shingler.word_hashes(text)).astype("u4") for _, text in rows]
+    alike = [(i, j) for i in range(len(cut)) for j in range(i) if near_dedup.similarity(cut[i], cut[j]) >= 0.8]
+    assert len(alike) == 100 and all(i // 2 == j // 2 for i, j in alike)
+    found = {r["document"]: r["class"]["document"] for r in near_dedup.near_classes(
+        spark.createDataFrame(rows, DOCS)).collect()}
+    assert sum(found[i] != found[j] for i, j in alike) == 0
+    assert len(set(found.values())) == len(rows) - len(alike)
+
+
+def test_missing_links_join_what_all_pairs_would_join():
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 2**32, 60).astype(np.uint32)
+    texts = [np.concatenate([rng.permutation(base)[:rng.integers(40, 56)], base[:rng.integers(1, 9)]])
+             for _ in range(60)]
+    classes = rng.integers(0, 40, 60)
+
+    def joined(links):
+        names = classes.copy()
+        for i, j in links:
+            names[names == names[j]] = names[i]
+        return {frozenset(np.flatnonzero(names == name).tolist()) for name in names}
+
+    every = [(i, j) for i in range(60) for j in range(i) if near_dedup.similarity(texts[i], texts[j]) >= 0.8]
+    assert 1 < len(joined(every)) < len(joined([]))
+    assert joined(near_dedup.missing_links(texts, classes)) == joined(every)
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (100, 102)]
     df = spark.createDataFrame([(bytes([a]), bytes([b])) for a, b in links], "a binary, b binary")
