@@ -2,8 +2,8 @@
 
 A candidate is a long unbroken string that mixes digits and letters. Within it, a window slides over
 every run of one character class while letter counts are kept up to date, so the Shannon entropy of
-each window costs one step. Windows above the class's threshold merge into a span, unless the string
-is on the allow list.
+each window costs one step. Windows above the class's threshold merge into a span. Harmless parts, such
+as identifiers, words of web paths and alphabets, are taken out first and the rest is judged without them.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ WINDOW = 20
 #: Character classes: the runs to slide over, and the least entropy in bits of a suspicious window.
 CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), 3.0), (re.compile(r"[A-Za-z0-9+/_-]{20,}"), 3.9))
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-#: Strings that look random but hold no secret: identifiers of the UUID form, web paths, counters
-#: and alphabets.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-    r"|/?[a-z]+/[a-z0-9/_-]*|.*(?:0123456789|abcdefghij|example).*", re.IGNORECASE)
+UUID = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
+#: Web paths, whose segments are judged one by one. Keys with slashes have capitals too.
+PATH = re.compile(r"/?[a-z]+/[a-z0-9/_-]*")
+#: Least length of a counter or alphabet: characters that rise by one, or by two where one is left out.
+RISING = 10
 
 _COUNT_BITS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -61,6 +61,33 @@ def random_windows(run: str, least: float, window: int = WINDOW) -> list[tuple[i
     return spans
 
 
+def _harmless(string: str) -> list[tuple[int, int]]:
+    """Spans of counters, alphabets and the word "example", in any case."""
+    string = string.lower()
+    spans, start = [m.span() for m in re.finditer("example", string)], 0
+    for i in range(1, len(string) + 1):
+        if i == len(string) or not 1 <= ord(string[i]) - ord(string[i - 1]) <= 2:
+            if i - start >= RISING:
+                spans.append((start, i))
+            start = i
+    return sorted(spans)
+
+
+def suspicious_parts(string: str) -> Iterator[tuple[int, int]]:
+    """Spans of a candidate that are long enough for a secret and not known to be harmless."""
+    is_path = PATH.fullmatch(string) is not None
+    for segment in re.finditer("[^/]+" if is_path else ".+", string):
+        if len(segment[0]) < WINDOW or UUID.fullmatch(segment[0]):
+            continue
+        if is_path and all(w.isalpha() or w.isdigit() for w in re.split("[_-]+", segment[0]) if w):
+            continue
+        start = 0
+        for a, b in [*_harmless(segment[0]), (len(segment[0]),) * 2]:
+            if a - start >= WINDOW:
+                yield segment.start() + start, segment.start() + a
+            start = b
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All spans as (kind, start, end) in code points, by start and then in the order of KINDS."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -70,10 +97,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         string = candidate[0]
         if not any(map(str.isdigit, string)) or not any(map(str.isalpha, string)):
             continue
-        if ALLOWED.fullmatch(string):
-            continue
         spans = {(candidate.start() + run.start() + a, candidate.start() + run.start() + b)
-                 for runs, least in CLASSES for run in runs.finditer(string)
+                 for part in suspicious_parts(string)
+                 for runs, least in CLASSES for run in runs.finditer(string, *part)
                  for a, b in random_windows(run[0], least)}
         found += [("entropy", a, b) for a, b in sorted(spans)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
