@@ -5,7 +5,7 @@ block-level tags. Each line's ratio of text length to tags is smoothed with a Ga
 above a threshold form the content region. The text is everything in the element that holds the
 region (an article, a main element, or the closest common ancestor), short lines included, less the
 parts that are marked as something else: menus, headers, footers, sidebars, notices, adverts, forms
-and reader comments.
+and reader comments. A marked element around the article itself is a wrapper and stays.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ OTHER_PARTS = frozenset(
     "cookie cookies disqus footer form gdpr header masthead menu nav navbar navigation newsletter "
     "notice notices notification popup promo related replies reply respond share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+#: Words that say what an element has beside it or lacks, not what it is.
+QUALIFIERS = frozenset(("has", "no", "with", "without"))
 #: A new one of these closes an open one.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
@@ -50,14 +52,26 @@ SIGMA = 2
 SPREAD = 0.5
 
 
+def names_other_part(marks: str) -> bool:
+    """Whether class, id and role values name another part of the page."""
+    for mark in marks.lower().split():
+        words = re.findall("[a-z]+", mark)
+        if any(word in OTHER_PARTS and before not in QUALIFIERS
+               for before, word in zip(["", *words], words, strict=False)):
+            return True
+    return False
+
+
 class LineReader(HTMLParser):
-    """Collects (text, tags, path of open element numbers) for every line outside other parts."""
+    """Collects (text, tags, path of open element numbers) for every line outside dropped elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.roots: dict[int, str] = {}
+        self.other_roots: set[int] = set()
         self.containers: set[int] = set()
+        self.marked: set[int] = set()
         self.open: list[tuple[str, int, bool]] = []
         self.count = self.hidden = self.tags = 0
         self.text: list[str] = []
@@ -86,13 +100,17 @@ class LineReader(HTMLParser):
         if tag in VOID:
             return
         marks = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        hides = tag in DROPPED or (tag not in ("html", "body", *ROOTS)
-                                   and bool(OTHER_PARTS & set(re.split("[^a-z]+", marks.lower()))))
+        marked = tag not in ("html", "body") and names_other_part(marks)
+        hides = tag in DROPPED or (marked and tag in INLINE)
         self.count += 1
+        if marked and tag not in ROOTS:
+            self.marked.add(self.count)
         self.open.append((tag, self.count, hides))
         self.hidden += hides
         if tag in ROOTS:
             self.roots[self.count] = tag
+            if marked:
+                self.other_roots.add(self.count)
         if tag in CONTAINERS:
             self.containers.add(self.count)
 
@@ -116,6 +134,31 @@ class LineReader(HTMLParser):
         if not self.hidden:
             self.text.append(data)
 
+    def drop_other_parts(self) -> None:
+        """Leave out lines in marked elements, except those that wrap the page's article."""
+        wrappers = self.wrappers()
+        self.lines = [line for line in self.lines if not self.marked.intersection(line[2]) - wrappers]
+
+    def wrappers(self) -> set[int]:
+        """Marked elements around the longest article or main element, or else around most of the text."""
+        held, own, plain, around = Counter(), Counter(), 0, {}
+        for text, _, path in self.lines:
+            marks = [n for n in path if n in self.marked]
+            last = marks[-1] if marks else 0
+            own[last] += len(text)
+            around[last] = set(marks)
+            for n in path:
+                # Text of a marked part within an article is not the article's.
+                if n in self.roots and n not in self.other_roots and n > last:
+                    held[n] += len(text)
+                    around[n] = set(marks)
+        plain = own.pop(0, 0)
+        if held:
+            root, size = held.most_common(1)[0]
+            return around[root] if size > plain else set()
+        part, size = own.most_common(1)[0] if own else (0, 0)
+        return around[part] if 2 * size > plain + own.total() else set()
+
 
 def smooth(values: list[float], sigma: float = SIGMA) -> list[float]:
     """Gaussian average of each value and its neighbours within three deviations."""
@@ -158,6 +201,7 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_line()
+    reader.drop_other_parts()
     if not reader.lines:
         return ""
     root = content_root(reader)
