@@ -183,9 +183,10 @@ def content_root(reader: LineReader) -> int:
         held: Counter[int] = Counter()
         for text, _, path in region:
             held[next((n for n in path if reader.roots.get(n) == kind), 0)] += len(text)
-        held.pop(0, None)
-        if held:
-            return held.most_common(1)[0][0]
+        root, size = held.most_common(1)[0]
+        # A teaser or a quote can be marked as an article too; the page's own holds most of the region.
+        if root and 2 * size > held.total():
+            return root
     # No such element: the innermost container with all of the region and most of the page's text.
     share, total = Counter(), sum(len(text) for text, _, _ in lines)
     for text, _, path in lines:
