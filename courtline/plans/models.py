@@ -168,6 +168,12 @@ def player_points_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rows_fingerprint(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Count and sum of hashes of the training rows, in one row; their order does not matter."""
+    hashed = F.xxhash64(F.lit(",".join(names)), "features", "label", "split").cast("decimal(38,0)")
+    return rows.agg(F.count("*").alias("row_count"), F.sum(hashed).cast("string").alias("hash_sum"))
+
+
 def _network_result(name: str, scored: DataFrame, history, path: str) -> DataFrame:
     metrics = regression_metrics(scored, name)
     return metrics.select("*", F.lit(len(history.epochs)).alias("epochs"),
@@ -188,10 +194,23 @@ def train_player_network(spark: SparkSession, data_dir: str, max_epochs: int = 3
     path = f"{_models_root(spark, data_dir)}/player_points_network"
     bundle.save(spark, path)
     history_table(spark, history).coalesce(1).write.mode("overwrite").parquet(f"{path}/history")
+    # Written last: it vouches for the parts before it.
+    rows_fingerprint(rows, names).coalesce(1).write.mode("overwrite").parquet(f"{path}/trained_on")
     scored = predict(_test(scaled), params, spec)
     return bundle, history, scored, path
 
 
+def current_player_network(spark: SparkSession, data_dir: str) -> str:
+    """Path of the player-points network of the present rows; it is trained if none or another is saved."""
+    path = f"{_models_root(spark, data_dir)}/player_points_network"
+    if exists(spark, f"{path}/trained_on/_SUCCESS"):
+        saved = spark.read.parquet(f"{path}/trained_on").first()
+        if saved == rows_fingerprint(*player_rows(spark, data_dir)).first():
+            return path
+    train_player_network(spark, data_dir)
+    return path
+
+
 def history_table(spark: SparkSession, history) -> DataFrame:
     rows = [(e, tl, vl, e == history.best_epoch) for e, tl, vl in history.epochs]
     return spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double, best boolean")
@@ -207,12 +226,9 @@ def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch training and validation loss of the player-points network; the best epoch flagged.
 
     The history is saved with the network bundle; it is read from there when
-    the bundle for this input exists, else the network is trained first.
+    the bundle was trained on the present rows, else the network is trained first.
     """
-    path = f"{_models_root(spark, data_dir)}/player_points_network/history"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        train_player_network(spark, data_dir)
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{current_player_network(spark, data_dir)}/history")
 
 
 def matchup_network_rows(spark: SparkSession, data_dir: str, label: str = "total_points") -> DataFrame:
@@ -252,12 +268,9 @@ def score_lines(lines: DataFrame, bundle: NetworkBundle) -> DataFrame:
 def predict_team_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the cleaned lines of the teams on the last scheduled day; total predictions per team.
 
-    Uses the saved player-points bundle, training it first when none exists.
+    Uses the saved player-points bundle, training it first when none exists for the present rows.
     """
-    path = f"{_models_root(spark, data_dir)}/player_points_network"
-    if not exists(spark, f"{path}/weights/_SUCCESS"):
-        train_player_network(spark, data_dir)
-    bundle = NetworkBundle.load(spark, path)
+    bundle = NetworkBundle.load(spark, current_player_network(spark, data_dir))
     slate = fixture_slate_teams(spark, data_dir).select("team").distinct()
     # The totals line of a team repeats what its players scored.
     lines = cleaned_box_scores(box_scores(spark, data_dir)).where(F.col("player") != TEAM_TOTALS).join(

@@ -104,3 +104,24 @@ def test_network_learns_planted_signal_and_bundle_round_trips(spark, scratch):
     again = predict(val, loaded.params, loaded.spec).select("prediction").collect()
     assert [r.prediction for r in again] == [r.prediction for r in scored.select("prediction").collect()]
     assert loaded.features == ["a", "b"]
+
+
+def test_network_is_trained_again_when_its_rows_change(spark, tmp_path, monkeypatch):
+    table, train, trained = [], models.train_player_network, []
+
+    def rows(*_):
+        df = spark.createDataFrame(table, "features array<double>, label double, split string")
+        return df.repartition(len(trained) + 1), ["a"]
+
+    def train_briefly(*args):
+        trained.append(len(table))
+        return train(*args, max_epochs=1)
+
+    monkeypatch.setattr(models, "player_rows", rows)
+    monkeypatch.setattr(models, "_models_root", lambda *_: str(tmp_path))
+    monkeypatch.setattr(models, "train_player_network", train_briefly)
+    table += [([float(i)], 2.0 * i, "test" if i % 5 == 0 else "train") for i in range(20)]
+    first = models.network_training_history(spark, "").collect()
+    assert models.network_training_history(spark, "").collect() == first and trained == [20]
+    table[3] = ([3.0], 500.0, "train")
+    assert models.network_training_history(spark, "").collect() != first and trained == [20, 20]
