@@ -35,6 +35,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def distinct_sample(df: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` distinct rows of ``df``, and at least one if it has any.
+
+    Those with the smallest hashes are taken, so the choice does not depend on the order of the rows, and copies
+    of a row count once. Only one hash reaches the driver.
+    """
+    key = F.xxhash64(*[f"`{c}`" for c in df.columns])
+    cut = df.select(key.alias("key")).distinct().orderBy("key").limit(rows).agg(F.max("key")).first()[0]
+    return df.where(key <= F.lit(cut)).distinct()
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it (in any case)."""
     taken = {c.lower() for c in df.columns}

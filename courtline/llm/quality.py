@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.llm.corpus import free_name, scan, text_of
+from courtline.llm.corpus import distinct_sample, free_name, scan, text_of
 
 #: Rows that the linear scorer is fitted on, at most; vote counts cover all rows.
 TRAIN_ROWS = 5_000
@@ -175,22 +175,28 @@ def _hash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def train(df: DataFrame, text: str = "text", train_rows: int = TRAIN_ROWS) -> np.ndarray:
     """Weights of the scorer for the texts of ``df``.
 
-    Vote patterns are counted over all rows; there are at most three to the number of labellers. The
-    scorer is fitted on about ``train_rows`` rows, chosen by a hash of the text.
+    Vote patterns are counted over all rows; there are at most three to the number of labellers. The scorer is
+    fitted by one task on at most ``train_rows`` distinct texts, and only its weights reach the driver. Copies
+    of a text count once there, so that one text which fills the table does not outvote the others.
     """
     vote, hashed = F.arrow_udf(_vote, T.StringType()), F.arrow_udf(_hash, T.BinaryType())
     plain = df.select(text_of(text).alias("text"))
     counted = plain.groupBy(vote("text").alias("votes")).count().collect()
-    patterns = {row["votes"]: row["count"] for row in counted}
-    poor = fit_labellers(patterns)
-    total = sum(patterns.values())
-    if not total:
+    poor = fit_labellers({row["votes"]: row["count"] for row in counted})
+    if not poor:
         return np.zeros(BUCKETS + 1)
-    share = min(1.0, train_rows / total)
-    picked = plain.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    rows = picked.select(vote("text").alias("votes"), hashed("text").alias("hashed")).collect()
-    return fit_scorer(np.stack([np.frombuffer(r["hashed"], np.float32) for r in rows]),
-                      np.array([poor[r["votes"]] for r in rows]))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beliefs, features = [], []
+        for batch in batches:
+            beliefs += [poor[votes] for votes in batch["votes"].to_pylist()]
+            features += [np.frombuffer(row, np.float32) for row in batch["hashed"].to_pylist()]
+        if features:
+            weights = fit_scorer(np.stack(features), np.array(beliefs)).astype(np.float64)
+            yield pa.RecordBatch.from_pydict({"weights": [weights.tolist()]})
+
+    rows = distinct_sample(plain, train_rows).select(vote("text").alias("votes"), hashed("text").alias("hashed"))
+    return np.array(rows.repartition(1).mapInArrow(fit, "weights array<double>").first()["weights"])
 
 
 def poor_probability(weights: np.ndarray):

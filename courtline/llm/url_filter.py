@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.corpus import cut_lineage, free_name, scan, text_of
+from courtline.llm.corpus import cut_lineage, distinct_sample, free_name, scan, text_of
 
 #: (rule, verdict); a rule is a host, which stands for its subdomains too, and the start of a path.
 RULES = (
@@ -115,12 +115,10 @@ def with_suffix_features(df: DataFrame, tables: list[DataFrame], overall: float,
     return df
 
 
-def fit_trees(labelled: DataFrame, tables: list[DataFrame], overall: float, rows: int,
+def fit_trees(labelled: DataFrame, tables: list[DataFrame], overall: float,
               train_rows: int = TRAIN_ROWS) -> GBTClassificationModel:
-    """Boosted trees fitted on about ``train_rows`` labelled rows, chosen by a hash of the URL."""
-    share = min(1.0, train_rows / rows)
-    picked = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    known = with_suffix_features(picked, tables, overall, training=True)
+    """Boosted trees fitted on at most ``train_rows`` distinct labelled URLs."""
+    known = with_suffix_features(distinct_sample(labelled, train_rows), tables, overall, training=True)
     data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
     return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=BINS, seed=7).fit(
         cut_lineage(data.select("features", "label")))
@@ -152,7 +150,7 @@ def judge_urls(df: DataFrame, labelled: DataFrame, url: str = "url",
     judged = prepared(packed, "row")
     if rows:
         tables = [suffix_counts(known, n) for n in SUFFIXES]
-        model = fit_trees(known, tables, overall, rows)
+        model = fit_trees(known, tables, overall)
         judged = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
             with_suffix_features(judged, tables, overall))
         judged = model.transform(judged).withColumn("unwanted", vector_to_array("probability")[1])
