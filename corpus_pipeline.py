@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm import bpe, decontaminate, line_dedup, near_dedup, quality
-from courtline.llm.corpus import bound_arrow_batches, scan
+from courtline.llm.corpus import bound_arrow_batches, free_name, scan
 from courtline.session import checkpoint_root
 
 
@@ -27,8 +27,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     ``n_chars`` follows the text.
     """
-    cut = line_dedup.drop_repeats(docs, removed="lines_removed").where(
-        "lines_removed = 0 or trim(text) != ''").drop("lines_removed")
+    removed = free_name(docs, "lines_removed")
+    cut = line_dedup.drop_repeats(docs, removed=removed).where(
+        f"{removed} = 0 or trim(text) != ''").drop(removed)
     return cut.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
