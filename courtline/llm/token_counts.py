@@ -29,8 +29,8 @@ VOCABULARY = "piece_bpe_32k.model"
 WINDOW_TOKENS = 4096
 #: sentencepiece puts this mark in place of every space before it splits a text.
 SPACE_MARK = "▁"
-#: Tasks that the copies of one missing text are spread over when missing texts are picked out.
-SPREAD = 16
+#: Missing digests that are sent to every task, at most; with 32 bytes each they stay within a few megabytes.
+SENT_DIGESTS = 50_000
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
 
@@ -74,16 +74,18 @@ def normalised(content: Column, path: str) -> Column:
 
 
 def _missing_texts(texts: DataFrame, cached: DataFrame) -> DataFrame | None:
-    """The rows of ``texts`` whose digest the cache lacks; None if it has them all.
+    """One row of ``texts`` for each digest that the cache lacks; None if it has them all.
 
-    Digests alone decide which are missing. The copies of one missing text are spread over tasks.
+    Digests alone decide which are missing. A few are sent to the texts, so only missing texts are shuffled; many
+    are joined after the texts' own shuffle, so no text is shuffled twice.
     """
     missing = cut_lineage(texts.select("digest").distinct().join(cached, "digest", "left_anti"))
-    if missing.isEmpty():
+    count = missing.count()
+    if not count:
         return None
-    spread = missing.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return texts.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(SPREAD))).join(
-        spread, ["digest", "part"], "left_semi").drop("part")
+    if count <= SENT_DIGESTS:
+        return texts.join(F.broadcast(missing), "digest", "left_semi").dropDuplicates(["digest"])
+    return texts.dropDuplicates(["digest"]).join(missing, "digest", "left_semi")
 
 
 def fill_cache(texts: DataFrame, path: str, folder: str) -> None:
@@ -93,18 +95,20 @@ def fill_cache(texts: DataFrame, path: str, folder: str) -> None:
     run that stops halfway, or two at once, leave at worst repeated rows, which readers merge.
     """
     spark = texts.sparkSession
+    # Copies are dropped within each task before any text is shuffled.
     if exists(spark, folder):
-        texts = _missing_texts(texts, read_cache(spark, folder))
-        if texts is None:
-            return
+        missing = _missing_texts(texts, read_cache(spark, folder))
+    else:
+        missing = texts.dropDuplicates(["digest"])
+    if missing is None:
+        return
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = token_counter(path)
         for batch in batches:
             yield pa.array(counter(batch.to_pylist()), pa.int64())
 
-    # Copies are dropped within each task before any text is shuffled.
-    texts.dropDuplicates(["digest"]).select(
+    missing.select(
         "digest", F.arrow_udf(count, T.LongType())("content").alias("n_tokens")
     ).write.mode("append").parquet(folder)
 
