@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z is the very end; $ would also match before a final line break.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 FEED_DATE_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                     r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+                     r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z")
 
 
 def _col(c) -> Column:
@@ -32,19 +33,11 @@ def feed_date(c) -> Column:
     return F.when(c.rlike(FEED_DATE_PATTERN), F.try_to_date(day, "yyyy-MM-dd"))
 
 
-def parse_timestamp_strict(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse a timestamp and fail the job on malformed input (ANSI semantics)."""
-    return F.to_timestamp(_col(c), fmt)
-
-
-def parse_timestamp_lenient(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse a timestamp; malformed input becomes null."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
-
-
-def date_label(c) -> Column:
-    """Format a date or timestamp as ``yyyy-MM-dd``."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+def require_iso_date(c) -> Column:
+    """The text of a date unchanged; the job fails if it is neither null nor a real date written yyyy-MM-dd."""
+    c = _col(c)
+    return F.when(c.isNull() | iso_date(c).isNotNull(), c).otherwise(
+        F.raise_error(F.concat(F.lit("not a date written yyyy-MM-dd: "), c)))
 
 
 def year_at_least(c, year: int) -> Column:

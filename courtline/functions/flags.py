@@ -1,4 +1,4 @@
-"""Row flags and pair keys derived from text columns."""
+"""Row flags derived from text columns."""
 
 from __future__ import annotations
 
@@ -17,15 +17,3 @@ def home_flag(df: DataFrame, column: str = "home_away") -> Column:
     if column not in df.columns:
         return F.lit(0)
     return F.when(F.col(column) == "Home", F.lit(1)).otherwise(F.lit(0))
-
-
-def pair_key(a: str | Column, b: str | Column, sep: str = "-") -> Column:
-    """Order two names and join them, so a pair and its mirror get one key."""
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    return F.concat_ws(sep, F.least(a, b), F.greatest(a, b))
-
-
-def total_points(a: str = "pts_a", b: str = "pts_b") -> Column:
-    """Combined points of both sides."""
-    return F.col(a) + F.col(b)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtline.functions.dates import FEED_DATE_PATTERN, feed_date, iso_date
 from courtline.schemas import COUNT_COLUMNS
 
-RESULT_PATTERN = r"^[WL] [0-9]+-[0-9]+( \((OT|2OT)\))?$"
+RESULT_PATTERN = r"^[WL] [0-9]+-[0-9]+( \((OT|2OT)\))?\z"
 
 
 def failed_rules(rules: Sequence[tuple[str, Column]]) -> Column:

@@ -67,15 +67,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def source_tag(path: str) -> str:
-    """Short stable tag for a source folder, so each input gets its own state."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+def source_tag(spark: SparkSession, path: str) -> str:
+    """Short stable tag for a source folder, so each input gets its own state.
+
+    The path is completed by its own file system, so the tag of an absolute path or URI does not depend on the
+    folder that the driver was started in.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    whole = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return hashlib.sha1(whole.encode("utf-8")).hexdigest()[:12]
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Output folder for the tables derived from one input folder."""
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return f"{output_root(spark)}/{name}-{source_tag(data_dir)}"
+    return f"{output_root(spark)}/{name}-{source_tag(spark, data_dir)}"
 
 
 def materialize(df):

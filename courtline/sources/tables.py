@@ -27,17 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True) -> DataFrame:
-    """Scan a headed CSV export; with no schema, types are inferred (slow, two passes)."""
-    reader = spark.read.option("header", str(header).lower()).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
-
-
 def box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "box_scores")
 

@@ -43,7 +43,7 @@ def touched(df: DataFrame, column: str) -> Column:
 
 def stream_checkpoint(spark: SparkSession, job: str, source_dir: str) -> str:
     """Checkpoint folder of one job over one source, on the shared checkpoint storage."""
-    return f"{checkpoint_root(spark)}/{job}-{source_tag(source_dir)}"
+    return f"{checkpoint_root(spark)}/{job}-{source_tag(spark, source_dir)}"
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
