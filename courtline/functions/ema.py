@@ -51,12 +51,15 @@ def _tail(xs: Column, rows: int) -> Column:
 
 
 def ema_columns(value: str | Column, window: WindowSpec, spans, adjusted: bool = True,
-                tolerance: float = DEFAULT_TOLERANCE) -> list[Column]:
-    """EMAs of several spans from one collected frame (sized for the longest span)."""
-    rows = max(frame_rows(s, tolerance) for s in spans)
-    xs = _values(value, window, rows)
+                tolerance: float = DEFAULT_TOLERANCE, last: int | None = None) -> list[Column]:
+    """EMAs of several spans from one collected frame (sized for the longest span).
+
+    With ``last``, each EMA starts afresh that many rows back.
+    """
+    rows = {s: min(last or frame_rows(s, tolerance), frame_rows(s, tolerance)) for s in spans}
+    xs = _values(value, window, max(rows.values()))
     fold = _fold_adjusted if adjusted else _fold_recursive
-    return [fold(_tail(xs, frame_rows(s, tolerance)), s) for s in spans]
+    return [fold(_tail(xs, rows[s]), s) for s in spans]
 
 
 def ema_adjusted(value: str | Column, window: WindowSpec, span: float,
