@@ -34,10 +34,10 @@ def feed_date(c) -> Column:
 
 
 def require_iso_date(c) -> Column:
-    """The text of a date unchanged; the job fails if it is neither null nor a real date written yyyy-MM-dd."""
+    """True for null and for a real date written yyyy-MM-dd; any other text stops the job."""
     c = _col(c)
-    return F.when(c.isNull() | iso_date(c).isNotNull(), c).otherwise(
-        F.raise_error(F.concat(F.lit("not a date written yyyy-MM-dd: "), c)))
+    return F.when(c.isNull() | iso_date(c).isNotNull(), True).otherwise(
+        F.raise_error(F.concat(F.lit("not a date written yyyy-MM-dd: "), c)).cast("boolean"))
 
 
 def year_at_least(c, year: int) -> Column:

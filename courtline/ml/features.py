@@ -23,14 +23,16 @@ def split_bucket(seed: int, *keys: Column) -> Column:
     return (F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % F.lit(100)).cast("int")
 
 
-def with_split(df: DataFrame, seed: int = 42, test_percent: int = 20,
+def with_split(df: DataFrame, seed: int = 42, test_percent: int = 20, stop_percent: int = 0,
                keys: Sequence[str] = ("game_date",), name: str = "split") -> DataFrame:
     """Label rows 'test' when their key bucket is below ``test_percent``, else 'train'.
 
+    With ``stop_percent``, that share is taken from the training rows as 'stop', to decide when training ends.
     Date keys enter the hash as yyyy-MM-dd text; splitting on the date keeps a
     day's matchups, which share team-games, on one side.
     """
     types = dict(df.dtypes)
     parts = [F.date_format(k, "yyyy-MM-dd") if types.get(k) == "date" else F.col(k) for k in keys]
     bucket = split_bucket(seed, *parts)
-    return df.withColumn(name, F.when(bucket < test_percent, F.lit("test")).otherwise(F.lit("train")))
+    return df.withColumn(name, F.when(bucket < test_percent, F.lit("test"))
+                         .when(bucket < test_percent + stop_percent, F.lit("stop")).otherwise(F.lit("train")))

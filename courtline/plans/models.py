@@ -8,6 +8,9 @@ dataset's output folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +29,8 @@ from courtline.schemas import BOX_SCORES
 from courtline.plans.fixtures import fixture_slate_teams
 from courtline.plans.matchups import (MATCHUP_FEATURES_SQL, RECENT_FORM_FEATURES_SQL, matchup_features,
                                       matchup_table_from, recent_form_features)
-from courtline.session import dataset_root, ensure_checkpoint_dir, materialize
+from courtline.plans.player_form import pre_game_recent_form_features
+from courtline.session import dataset_root, materialize
 from courtline.sources.files import exists
 from courtline.sources.tables import box_scores, table_path, teams
 
@@ -152,74 +156,123 @@ def player_feature_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [f.name for f in numeric_columns(schema, exclude=("row_index", "pts"))]
 
 
-def player_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    names = player_feature_names(spark, data_dir)
-    cleaned = cleaned_box_scores(box_scores(spark, data_dir))
-    rows = assemble(cleaned, names).withColumn("label", F.col("pts").cast("double"))
-    return with_split(rows, seed=42, test_percent=20, keys=("player", "game_date", "team")), names
-
-
 def player_points_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaler of the player-points features over all cleaned lines (fitted before the split)."""
-    rows, names = player_rows(spark, data_dir)
-    model = PopulationScaler(names).fit(rows)
+    names = player_feature_names(spark, data_dir)
+    model = PopulationScaler(names).fit(assemble(cleaned_box_scores(box_scores(spark, data_dir)), names))
     path = f"{_models_root(spark, data_dir)}/player_points_scaler"
     model.save(spark, path)
     return spark.read.parquet(path)
 
 
+@dataclass(frozen=True)
+class NetworkJob:
+    """A network that is trained on a table's rows: its name, shape, and (rows, feature names) by data folder.
+
+    Rows carry an array ``features``, a ``label`` and a ``split`` of train, stop or test. Test rows take no part in
+    scaling, fitting or the decision to stop.
+    """
+
+    name: str
+    shape: dict
+    rows: Callable[[SparkSession, str], tuple[DataFrame, list[str]]]
+
+
+def cleaned_player_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines without the totals of a team, which repeat what its players scored."""
+    return cleaned_box_scores(box_scores(spark, data_dir)).where(F.col("player") != TEAM_TOTALS)
+
+
+def _labelled(rows: DataFrame, features: list[str], label: str) -> DataFrame:
+    rows = assemble(rows, features).withColumn("label", F.col(label).cast("double"))
+    return with_split(rows, seed=42, test_percent=20, stop_percent=10)
+
+
+def player_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Player lines with their numeric columns as features and points as label."""
+    names = player_feature_names(spark, data_dir)
+    return _labelled(cleaned_player_lines(spark, data_dir), names, "pts"), names
+
+
+def matchup_rows(spark: SparkSession, data_dir: str, label: str = "total_points") -> tuple[DataFrame, list[str]]:
+    """Matchups whose features stop before the game; ``label`` is any column of the day's matchup table."""
+    form = pre_game_recent_form_features(spark, data_dir)
+    if label not in form.columns:
+        day = matchup_table_from(box_scores(spark, data_dir), teams(spark, data_dir))
+        form = form.join(day.select(*KEYS, label), KEYS)
+    return _labelled(form.dropna(subset=FORM_FEATURES), FORM_FEATURES, label), FORM_FEATURES
+
+
+PLAYER_NETWORK = NetworkJob("player_points_network", DEEP, player_rows)
+MATCHUP_NETWORK = NetworkJob("matchup_points_network", COMPACT, matchup_rows)
+
+
 def rows_fingerprint(rows: DataFrame, names: list[str]) -> DataFrame:
     """Count and sum of hashes of the training rows, in one row; their order does not matter."""
     hashed = F.xxhash64(F.lit(",".join(names)), "features", "label", "split").cast("decimal(38,0)")
     return rows.agg(F.count("*").alias("row_count"), F.sum(hashed).cast("string").alias("hash_sum"))
 
 
-def _network_result(name: str, scored: DataFrame, history, path: str) -> DataFrame:
-    metrics = regression_metrics(scored, name)
-    return metrics.select("*", F.lit(len(history.epochs)).alias("epochs"),
-                          F.lit(history.best_epoch).alias("best_epoch"), F.lit(path).alias("bundle"))
+def history_table(spark: SparkSession, history) -> DataFrame:
+    rows = [(e, tl, vl, e == history.best_epoch) for e, tl, vl in history.epochs]
+    return spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double, best boolean")
 
 
-def train_player_network(spark: SparkSession, data_dir: str, max_epochs: int = 300, patience: int = 15):
-    """Deep network on cleaned lines: scaler fitted on all lines, trained on 80%, validated on 20%."""
-    ensure_checkpoint_dir(spark)
-    rows, names = player_rows(spark, data_dir)
-    rows = materialize(rows)
-    scaler = PopulationScaler(names).fit(rows)
+def train_network(spark: SparkSession, rows: DataFrame, names: list[str], shape: dict, path: str,
+                  max_epochs: int = 300, patience: int = 15) -> None:
+    """Train on the rows split as 'train', stop by those split as 'stop', and save everything under ``path``."""
+    rows = materialize(rows.select("features", "label", "split"))
+    scaler = PopulationScaler(names).fit(_train(rows))
     scaled = scaler.transform(rows)
-    spec = NetworkSpec(inputs=len(names), **DEEP)
-    trainer = NetworkTrainer(spec, max_epochs=max_epochs, patience=patience)
-    params, history = trainer.fit(_train(scaled), _test(scaled))
-    bundle = NetworkBundle(scaler, spec, params)
-    path = f"{_models_root(spark, data_dir)}/player_points_network"
-    bundle.save(spark, path)
+    spec = NetworkSpec(inputs=len(names), **shape)
+    params, history = NetworkTrainer(spec, max_epochs=max_epochs, patience=patience,
+                                      order_cols=("features", "label")).fit(
+        _train(scaled), scaled.where(F.col("split") == "stop"))
+    NetworkBundle(scaler, spec, params).save(spark, path)
     history_table(spark, history).coalesce(1).write.mode("overwrite").parquet(f"{path}/history")
     # Written last: it vouches for the parts before it.
     rows_fingerprint(rows, names).coalesce(1).write.mode("overwrite").parquet(f"{path}/trained_on")
-    scored = predict(_test(scaled), params, spec)
-    return bundle, history, scored, path
 
 
-def current_player_network(spark: SparkSession, data_dir: str) -> str:
-    """Path of the player-points network of the present rows; it is trained if none or another is saved."""
-    path = f"{_models_root(spark, data_dir)}/player_points_network"
+def current_network(spark: SparkSession, data_dir: str, job: NetworkJob) -> str:
+    """Path of the job's network for the present rows; it is trained if none or one of other rows is saved."""
+    path = f"{_models_root(spark, data_dir)}/{job.name}"
+    rows, names = job.rows(spark, data_dir)
     if exists(spark, f"{path}/trained_on/_SUCCESS"):
-        saved = spark.read.parquet(f"{path}/trained_on").first()
-        if saved == rows_fingerprint(*player_rows(spark, data_dir)).first():
+        if spark.read.parquet(f"{path}/trained_on").first() == rows_fingerprint(rows, names).first():
             return path
-    train_player_network(spark, data_dir)
+    train_network(spark, rows, names, job.shape, path)
     return path
 
 
-def history_table(spark: SparkSession, history) -> DataFrame:
-    rows = [(e, tl, vl, e == history.best_epoch) for e, tl, vl in history.epochs]
-    return spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double, best boolean")
+def _score_test_rows(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    bundle = NetworkBundle.load(spark, path)
+    return predict(bundle.scaler.transform(_test(rows)), bundle.params, bundle.spec)
+
+
+def _network_result(spark: SparkSession, name: str, rows: DataFrame, path: str) -> DataFrame:
+    """One row: errors on the held-out rows, epochs, the best of them, and where the network is."""
+    epochs, best = spark.read.parquet(f"{path}/history").agg(
+        F.count("*"), F.max(F.when(F.col("best"), F.col("epoch")))).first()
+    return regression_metrics(_score_test_rows(spark, rows, path), name).select(
+        "*", F.lit(epochs).cast("int").alias("epochs"), F.lit(best).alias("best_epoch"), F.lit(path).alias("bundle"))
 
 
 def train_player_points_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the player-points network; one row of held-out metrics and training facts."""
-    _, history, scored, path = train_player_network(spark, data_dir)
-    return _network_result("player_points_network", scored, history, path)
+    """Train and save the deep player-points network; one row of held-out metrics and training facts."""
+    path = f"{_models_root(spark, data_dir)}/{PLAYER_NETWORK.name}"
+    rows, names = player_rows(spark, data_dir)
+    train_network(spark, rows, names, DEEP, path)
+    return _network_result(spark, PLAYER_NETWORK.name, rows.select("features", "label", "split"), path)
+
+
+def train_matchup_points_network(spark: SparkSession, data_dir: str, label: str = "total_points") -> DataFrame:
+    """Train and save the compact network for a label of the caller's choice; held-out metrics."""
+    name = MATCHUP_NETWORK.name if label == "total_points" else f"{MATCHUP_NETWORK.name}_{label}"
+    path = f"{_models_root(spark, data_dir)}/{name}"
+    rows, names = matchup_rows(spark, data_dir, label)
+    train_network(spark, rows, names, COMPACT, path)
+    return _network_result(spark, name, rows.select("features", "label", "split"), path)
 
 
 def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,32 +281,24 @@ def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The history is saved with the network bundle; it is read from there when
     the bundle was trained on the present rows, else the network is trained first.
     """
-    return spark.read.parquet(f"{current_player_network(spark, data_dir)}/history")
+    return spark.read.parquet(f"{current_network(spark, data_dir, PLAYER_NETWORK)}/history")
 
 
-def matchup_network_rows(spark: SparkSession, data_dir: str, label: str = "total_points") -> DataFrame:
-    """Recent-form features with a label taken from the same day's matchup row."""
-    box, team_rows = box_scores(spark, data_dir), teams(spark, data_dir)
-    form = recent_form_features(spark, data_dir)
-    if label not in form.columns:
-        labels = matchup_table_from(box, team_rows).select(*KEYS, label)
-        form = form.join(labels, KEYS, "inner")
-    rows = assemble(form, FORM_FEATURES).withColumn("label", F.col(label).cast("double"))
-    return with_split(rows, seed=42, test_percent=20)
+def network_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows of both networks with the actual value and the prediction."""
+    parts = []
+    for job, name, sides in ((PLAYER_NETWORK, "player", ("player", "team")),
+                             (MATCHUP_NETWORK, "matchup", ("team_a", "team_b"))):
+        rows, _ = job.rows(spark, data_dir)
+        rows = rows.select(F.lit(name).alias("network"), "game_date", F.col(sides[0]).alias("side_a"),
+                           F.col(sides[1]).alias("side_b"), "features", "label", "split")
+        parts.append(_score_test_rows(spark, rows, current_network(spark, data_dir, job)))
+    return parts[0].unionByName(parts[1]).select("network", "game_date", "side_a", "side_b", "label", "prediction")
 
 
-def train_matchup_points_network(spark: SparkSession, data_dir: str, label: str = "total_points",
-                                 max_epochs: int = 300, patience: int = 15) -> DataFrame:
-    """Compact network on recent-form features; scaler fitted on training rows; held-out metrics."""
-    rows = materialize(matchup_network_rows(spark, data_dir, label))
-    scaler = PopulationScaler(FORM_FEATURES).fit(_train(rows))
-    scaled = scaler.transform(rows)
-    spec = NetworkSpec(inputs=len(FORM_FEATURES), **COMPACT)
-    params, history = NetworkTrainer(spec, max_epochs=max_epochs, patience=patience).fit(
-        _train(scaled), _test(scaled))
-    path = f"{_models_root(spark, data_dir)}/matchup_points_network"
-    NetworkBundle(scaler, spec, params).save(spark, path)
-    return _network_result("matchup_points_network", predict(_test(scaled), params, spec), history, path)
+def network_agreement(predictions: DataFrame) -> DataFrame:
+    """Held-out predictions of each network against actual values, binned by 10 points."""
+    return binned_agreement(predictions, "label", "prediction", 10.0, by=("network",))
 
 
 def score_lines(lines: DataFrame, bundle: NetworkBundle) -> DataFrame:
@@ -270,14 +315,29 @@ def predict_team_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Uses the saved player-points bundle, training it first when none exists for the present rows.
     """
-    bundle = NetworkBundle.load(spark, current_player_network(spark, data_dir))
+    bundle = NetworkBundle.load(spark, current_network(spark, data_dir, PLAYER_NETWORK))
     slate = fixture_slate_teams(spark, data_dir).select("team").distinct()
-    # The totals line of a team repeats what its players scored.
-    lines = cleaned_box_scores(box_scores(spark, data_dir)).where(F.col("player") != TEAM_TOTALS).join(
-        slate, "team", "left_semi")
+    lines = cleaned_player_lines(spark, data_dir).join(slate, "team", "left_semi")
     return team_prediction_totals(score_lines(lines, bundle))
 
 
+def predict_points_of(spark: SparkSession, data_dir: str, codes: Sequence[str]) -> DataFrame:
+    """Predicted and actual points per game day of the teams in ``codes``; a team without lines gives no row.
+
+    ``team_prediction_totals`` adds the days up.
+    """
+    bundle = NetworkBundle.load(spark, current_network(spark, data_dir, PLAYER_NETWORK))
+    lines = cleaned_player_lines(spark, data_dir).where(F.col("team").isin(*codes))
+    return score_lines(lines, bundle).groupBy("team", "game_date").agg(
+        F.count("*").alias("lines"), F.sum("pts").alias("actual_points"), F.sum("prediction").alias("predicted_points"))
+
+
+def predict_points_for_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per game day of the three teams that come first in the alphabet."""
+    first = teams(spark, data_dir).select("abbreviation").distinct().orderBy("abbreviation").limit(3)
+    return predict_points_of(spark, data_dir, [r.abbreviation for r in first.collect()])
+
+
 # ------------------------------------------------------------ reference SQL
 
 def _features_list(names) -> str:

@@ -53,5 +53,5 @@ def read_season_exports(spark: SparkSession, paths: Sequence[str], strict: bool
     table = reduce(DataFrame.unionByName, tables)
     if strict:
         # Checked in a filter, so the job also stops when the date is not among the columns it uses.
-        table = table.where(F.coalesce(require_iso_date("game_date"), F.lit("")).isNotNull())
+        table = table.where(require_iso_date("game_date"))
     return table

@@ -5,12 +5,15 @@ learning on a planted signal and bundle round trips."""
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from courtline.ml.bundle import NetworkBundle
 from courtline.ml.metrics import regression_metrics
-from courtline.ml.network import NetworkSpec, NetworkTrainer, fresh_state, gradients, init_weights, predict
+from courtline.ml.features import with_split
+from courtline.ml.network import (COMPACT, NetworkSpec, NetworkTrainer, chunked, fresh_state, gradients, init_weights,
+                                  predict)
 from courtline.ml.scaler import PopulationScaler
 from courtline.plans import models
 from tests.compare import assert_same_rows
@@ -107,7 +110,7 @@ def test_network_learns_planted_signal_and_bundle_round_trips(spark, scratch):
 
 
 def test_network_is_trained_again_when_its_rows_change(spark, tmp_path, monkeypatch):
-    table, train, trained = [], models.train_player_network, []
+    table, train, trained = [], models.train_network, []
 
     def rows(*_):
         df = spark.createDataFrame(table, "features array<double>, label double, split string")
@@ -117,11 +120,92 @@ def test_network_is_trained_again_when_its_rows_change(spark, tmp_path, monkeypa
         trained.append(len(table))
         return train(*args, max_epochs=1)
 
-    monkeypatch.setattr(models, "player_rows", rows)
+    monkeypatch.setattr(models, "PLAYER_NETWORK", models.NetworkJob("player", models.COMPACT, rows))
     monkeypatch.setattr(models, "_models_root", lambda *_: str(tmp_path))
-    monkeypatch.setattr(models, "train_player_network", train_briefly)
+    monkeypatch.setattr(models, "train_network", train_briefly)
     table += [([float(i)], 2.0 * i, "test" if i % 5 == 0 else "train") for i in range(20)]
     first = models.network_training_history(spark, "").collect()
     assert models.network_training_history(spark, "").collect() == first and trained == [20]
     table[3] = ([3.0], 500.0, "train")
     assert models.network_training_history(spark, "").collect() != first and trained == [20, 20]
+
+
+def test_chunks_have_a_fixed_size_whatever_the_batches():
+    table = pa.table({"x": [[float(i), -float(i)] for i in range(23)], "y": [float(i) for i in range(23)]})
+    for batch_rows in (1, 4, 5, 23):
+        chunks = list(chunked(table.to_batches(max_chunksize=batch_rows), 5))
+        assert [len(y) for _, y in chunks] == [5, 5, 5, 5, 3]
+        assert np.concatenate([x for x, _ in chunks]).tolist() == table["x"].to_pylist()
+    assert list(chunked([], 5)) == []
+
+
+def test_stopping_rows_come_from_training_days(spark):
+    days = spark.sql("SELECT explode(sequence(DATE '2024-01-01', DATE '2024-12-31')) AS game_date")
+    two = {r.game_date: r.split for r in with_split(days).collect()}
+    three = {r.game_date: r.split for r in with_split(days, stop_percent=10).collect()}
+    assert {d for d in two if two[d] == "test"} == {d for d in three if three[d] == "test"}
+    assert 15 < sum(s == "stop" for s in three.values()) < 60
+
+
+def test_held_out_rows_change_neither_weights_nor_history(spark, tmp_path):
+    table = [([float(i % 7), float(i % 5)], float(i % 7 - i % 5), ("train", "train", "stop", "test")[i % 4])
+             for i in range(400)]
+    results = []
+    for name, held_out in (("a", 1.0), ("b", -50.0)):
+        rows = [(x, y * held_out if split == "test" else y, split) for x, y, split in table]
+        df = spark.createDataFrame(rows, "features array<double>, label double, split string")
+        path = str(tmp_path / name)
+        models.train_network(spark, df.repartition(3 if name == "a" else 1), ["p", "q"], COMPACT, path, max_epochs=3)
+        results.append((NetworkBundle.load(spark, path).params, spark.read.parquet(f"{path}/history").collect()))
+    (first, first_history), (second, second_history) = results
+    assert [r.val_loss for r in first_history] == pytest.approx([r.val_loss for r in second_history])
+    assert len(first_history) == len(second_history) == 3
+    for a, b in zip(first, second, strict=True):
+        np.testing.assert_allclose(a, b, rtol=1e-6, atol=1e-9)
+
+
+def test_network_jobs_on_a_small_sample(spark, sf001, monkeypatch):
+    """A few epochs only: row keys, finite predictions, and points that do not depend on the other teams asked for."""
+    train = models.train_network
+    monkeypatch.setattr(models, "train_network", lambda *args: train(*args, max_epochs=12))
+    monkeypatch.setattr(models, "_models_root", lambda spark, data_dir: f"{models.dataset_root(spark, data_dir)}/short")
+    held = models.network_holdout_predictions(spark, sf001).persist()
+    lines = models.cleaned_player_lines(spark, sf001).select("game_date", "player", "team")
+    expected = with_split(lines).where("split = 'test'").select("game_date", "player", "team")
+    got = held.where("network = 'player'").select("game_date", "side_a", "side_b")
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert held.where("prediction is null or isnan(prediction) or abs(prediction) > 1e6").isEmpty()
+    error, spread = held.where("network = 'player'").agg(
+        F.avg((F.col("label") - F.col("prediction")) ** 2), F.var_pop("label")).first()
+    assert error < 0.5 * spread
+    bins = models.network_agreement(held)
+    assert bins.agg(F.sum("rows")).first()[0] == held.count()
+    assert {r.network for r in bins.collect()} == {"player", "matchup"}
+
+    points = {(r.team, r.game_date): r for r in models.predict_points_for_teams(spark, sf001).collect()}
+    team = min(points)[0]
+    alone = models.predict_points_of(spark, sf001, [team, "no such team"]).collect()
+    assert {(r.team, r.game_date) for r in alone} == {k for k in points if k[0] == team}
+    for r in alone:
+        other = points[r.team, r.game_date]
+        assert (r.lines, r.actual_points) == (other.lines, other.actual_points)
+        assert r.predicted_points == pytest.approx(other.predicted_points)
+    slate = models.predict_team_points(spark, sf001).collect()
+    assert slate and all(r.predicted_points > 0 for r in slate)
+
+
+@pytest.mark.parametrize("job", [models.forest_total_points_model, models.boosted_total_points_model])
+def test_tree_models_beat_the_mean_on_a_planted_signal(spark, monkeypatch, job):
+    days = spark.range(1500).select(
+        F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 300).cast("int")).alias("game_date"),
+        F.concat(F.lit("a"), "id").alias("team_a"), F.lit("b").alias("team_b"),
+        F.array(*[(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(100)) / 10).cast("double") for i in range(8)]).alias("features"))
+    split = with_split(days.withColumn("label", 20 * F.col("features")[0] + F.pow(F.col("features")[3], 2.0)))
+    monkeypatch.setattr(models, "matchup_train_test_split", lambda *_: split)
+    if job is models.boosted_total_points_model:
+        monkeypatch.setattr(models.R, "boosted_trees", lambda build=models.R.boosted_trees: build(rounds=10, step=0.3))
+    scored = job(spark, "").persist()
+    assert scored.select(models.KEYS).exceptAll(split.where("split = 'test'").select(models.KEYS)).isEmpty()
+    assert scored.count() == split.where("split = 'test'").count()
+    error, spread = scored.agg(F.avg((F.col("label") - F.col("prediction")) ** 2), F.var_pop("label")).first()
+    assert error < 0.1 * spread
