@@ -18,6 +18,10 @@ from courtline.llm.corpus import free_name, scan, text_of
 #: A repeated passage goes if it has at least so many words.
 MIN_WORDS = 50
 
+#: A letter of a script that is written without spaces, or a run of other characters between white space.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{_UNSPACED}]|[^\s\u00a0\u2000-\u200a\u3000{_UNSPACED}]+"
+
 _ROW = ["row_1", "row_2"]
 
 
@@ -32,7 +36,7 @@ def line_stretches(df: DataFrame, document: str, text: str, min_words: int) -> D
                       F.posexplode(F.split(text_of(text), "\n")).alias("line", "words"))
     lines = lines.withColumn("words", F.trim("words")).where("words != ''").select(
         "document", *_ROW, "line", F.xxhash64("words").alias("hash"),
-        (F.length("words") - F.length(F.translate("words", " ", "")) + 1).alias("words"))
+        F.regexp_count("words", F.lit(WORD)).cast("long").alias("words"))
     lines = lines.repartition(*_ROW).dropDuplicates([*_ROW, "line"])
 
     row = Window.partitionBy(*_ROW)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,6 +45,11 @@ OTHER_PARTS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split())
 #: Words that say what an element has beside it or lacks, not what it is.
 QUALIFIERS = frozenset(("has", "no", "with", "without"))
+#: Words that an id may have beside these and still name a part of the page. Other ids are made from headings.
+PLACES = frozenset(
+    "area bar block bottom box container content left list main modal overlay page panel right section site the top "
+    "wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A new one of these closes an open one.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
@@ -53,7 +58,7 @@ SPREAD = 0.5
 
 
 def names_other_part(marks: str) -> bool:
-    """Whether class, id and role values name another part of the page."""
+    """Whether class and role values name another part of the page."""
     for mark in marks.lower().split():
         words = re.findall("[a-z]+", mark)
         if any(word in OTHER_PARTS and before not in QUALIFIERS
@@ -62,28 +67,42 @@ def names_other_part(marks: str) -> bool:
     return False
 
 
+def is_other_part(identifier: str) -> bool:
+    """Whether an id names another part of the page and nothing else."""
+    words = set(re.findall("[a-z]+", identifier.lower()))
+    return bool(words & OTHER_PARTS) and words <= OTHER_PARTS | PLACES
+
+
 class LineReader(HTMLParser):
-    """Collects (text, tags, path of open element numbers) for every line outside dropped elements."""
+    """Collects (text, tags, number of the element around it) for every line outside dropped elements.
+
+    Elements are numbered from 1 as they open, so a parent's number is smaller than its children's. ``parents``
+    links them; 0 is the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []
+        self.parents = [0]
         self.roots: dict[int, str] = {}
         self.other_roots: set[int] = set()
         self.containers: set[int] = set()
         self.marked: set[int] = set()
         self.open: list[tuple[str, int, bool]] = []
-        self.count = self.hidden = self.tags = 0
+        self.names: Counter[str] = Counter()
+        self.hidden = self.tags = 0
         self.text: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
+            self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
         self.text, self.tags = [], 0
 
     def close_from(self, position: int) -> None:
-        self.hidden -= sum(hides for _, _, hides in self.open[position:])
+        for name, _, hides in self.open[position:]:
+            self.hidden -= hides
+            self.names[name] -= 1
         del self.open[position:]
 
     def handle_starttag(self, tag, attrs):
@@ -99,20 +118,23 @@ class LineReader(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        marks = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        marked = tag not in ("html", "body") and names_other_part(marks)
+        marks = " ".join(value or "" for key, value in attrs if key in ("class", "role"))
+        marked = tag not in ("html", "body") and (names_other_part(marks) or tag not in HEADINGS and any(
+            is_other_part(value or "") for key, value in attrs if key == "id"))
         hides = tag in DROPPED or (marked and tag in INLINE)
-        self.count += 1
+        number = len(self.parents)
+        self.parents.append(self.open[-1][1] if self.open else 0)
         if marked and tag not in ROOTS:
-            self.marked.add(self.count)
-        self.open.append((tag, self.count, hides))
+            self.marked.add(number)
+        self.open.append((tag, number, hides))
+        self.names[tag] += 1
         self.hidden += hides
         if tag in ROOTS:
-            self.roots[self.count] = tag
+            self.roots[number] = tag
             if marked:
-                self.other_roots.add(self.count)
+                self.other_roots.add(number)
         if tag in CONTAINERS:
-            self.containers.add(self.count)
+            self.containers.add(number)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -123,7 +145,7 @@ class LineReader(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1 if self.names[tag] else -1, -1, -1):
             if self.open[i][0] == tag:
                 self.close_from(i)
                 break
@@ -134,30 +156,55 @@ class LineReader(HTMLParser):
         if not self.hidden:
             self.text.append(data)
 
+    def nearest(self, chosen: Collection[int]) -> list[int]:
+        """For each element the innermost chosen one that it is or lies in, 0 if there is none."""
+        found = [0]
+        for number in range(1, len(self.parents)):
+            found.append(number if number in chosen else found[self.parents[number]])
+        return found
+
+    def sums(self, lines: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element the sum over the (element, value) pairs of what lies in it."""
+        total = [0] * len(self.parents)
+        for number, value in lines:
+            total[number] += value
+        for number in range(len(total) - 1, 0, -1):
+            total[self.parents[number]] += total[number]
+        return total
+
     def drop_other_parts(self) -> None:
         """Leave out lines in marked elements, except those that wrap the page's article."""
-        wrappers = self.wrappers()
-        self.lines = [line for line in self.lines if not self.marked.intersection(line[2]) - wrappers]
+        if self.marked:
+            other = self.nearest(self.marked - self.wrappers())
+            self.lines = [line for line in self.lines if not other[line[2]]]
 
     def wrappers(self) -> set[int]:
         """Marked elements around the longest article or main element, or else around most of the text."""
-        held, own, plain, around = Counter(), Counter(), 0, {}
-        for text, _, path in self.lines:
-            marks = [n for n in path if n in self.marked]
-            last = marks[-1] if marks else 0
-            own[last] += len(text)
-            around[last] = set(marks)
-            for n in path:
-                # Text of a marked part within an article is not the article's.
-                if n in self.roots and n not in self.other_roots and n > last:
-                    held[n] += len(text)
-                    around[n] = set(marks)
+        mark = self.nearest(self.marked)
+        root = self.nearest(self.roots.keys() - self.other_roots)
+        held, own = Counter(), Counter()
+        for text, _, number in self.lines:
+            own[mark[number]] += len(text)
+            # Text of a marked part within an article is not the article's.
+            if root[number] > mark[number]:
+                held[root[number]] += len(text)
+        for number in sorted(held.keys() | self.roots.keys(), reverse=True):
+            outer = root[self.parents[number]]
+            if held[number] and outer > mark[number]:
+                held[outer] += held[number]
         plain = own.pop(0, 0)
+        held = +held
         if held:
-            root, size = held.most_common(1)[0]
-            return around[root] if size > plain else set()
-        part, size = own.most_common(1)[0] if own else (0, 0)
-        return around[part] if 2 * size > plain + own.total() else set()
+            inner, size = min(held.items(), key=lambda item: (-item[1], item[0]))
+            enough = size > plain
+        else:
+            inner, size = own.most_common(1)[0] if own else (0, 0)
+            enough = 2 * size > plain + own.total()
+        around, number = set(), mark[inner] if enough else 0
+        while number:
+            around.add(number)
+            number = mark[self.parents[number]]
+        return around
 
 
 def smooth(values: list[float], sigma: float = SIGMA) -> list[float]:
@@ -180,20 +227,21 @@ def content_root(reader: LineReader) -> int:
     spread = math.sqrt(sum((x - mean) ** 2 for x in ratios) / len(ratios))
     region = [line for line, x in zip(lines, ratios, strict=True) if x >= mean - SPREAD * spread]
     for kind in ROOTS:
+        inner = reader.nearest({n for n, name in reader.roots.items() if name == kind})
+        outer = [0]
+        for number, parent in enumerate(reader.parents[1:], 1):
+            outer.append(outer[parent] or (number if inner[number] == number else 0))
         held: Counter[int] = Counter()
-        for text, _, path in region:
-            held[next((n for n in path if reader.roots.get(n) == kind), 0)] += len(text)
+        for text, _, number in region:
+            held[outer[number]] += len(text)
         root, size = held.most_common(1)[0]
         # A teaser or a quote can be marked as an article too; the page's own holds most of the region.
         if root and 2 * size > held.total():
             return root
     # No such element: the innermost container with all of the region and most of the page's text.
-    share, total = Counter(), sum(len(text) for text, _, _ in lines)
-    for text, _, path in lines:
-        share.update({n: len(text) for n in path if n in reader.containers})
-    common = set.intersection(*({n for n in path if 2 * share[n] > total}
-                                for _, _, path in region))
-    return max(common, default=0)
+    share = reader.sums((number, len(text)) for text, _, number in lines)
+    whole = reader.sums((number, 1) for _, _, number in region)
+    return max((n for n in reader.containers if 2 * share[n] > share[0] and whole[n] == len(region)), default=0)
 
 
 def main_text(html: str) -> str:
@@ -206,7 +254,8 @@ def main_text(html: str) -> str:
     if not reader.lines:
         return ""
     root = content_root(reader)
-    return " ".join(text for text, _, path in reader.lines if not root or root in path)
+    inside = reader.nearest({root}) if root else None
+    return " ".join(text for text, _, number in reader.lines if not root or inside[number])
 
 
 def _extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
