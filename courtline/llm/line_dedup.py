@@ -10,7 +10,7 @@ the order of ids and lines; later ones are deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.corpus import free_name, scan, text_of
@@ -18,9 +18,10 @@ from courtline.llm.corpus import free_name, scan, text_of
 #: A repeated passage goes if it has at least so many words.
 MIN_WORDS = 50
 
-#: A letter of a script that is written without spaces, or a run of other characters between white space.
+SPACES = " \t\u00a0\u2002\u2003\u2009\u3000"
+#: A letter of a script that is written without spaces, or a run of other visible characters.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{_UNSPACED}]|[^\s\u00a0\u2000-\u200a\u3000{_UNSPACED}]+"
+WORD = rf"[{_UNSPACED}]|[^{SPACES}{_UNSPACED}]+"
 
 _ROW = ["row_1", "row_2"]
 
@@ -30,13 +31,22 @@ def _keys(document: str, text: str) -> list:
     return [F.xxhash64(f"`{document}`").alias("row_1"), F.xxhash64(text_of(text)).alias("row_2")]
 
 
+def word_count(line: str) -> Column:
+    """Words of a line without outer blanks; letters count where a script has no spaces.
+
+    Such scripts take three bytes a letter, so lines with few bytes a letter are spared the slow search for them.
+    """
+    spaced = F.length(line) - F.length(F.translate(line, SPACES, "")) + 1
+    return F.when(2 * F.octet_length(line) > 3 * F.length(line), F.regexp_count(line, F.lit(WORD))).otherwise(spaced).cast("long")
+
+
 def line_stretches(df: DataFrame, document: str, text: str, min_words: int) -> DataFrame:
     """Stretches of at least ``min_words`` words: their row, lines, hash and fingerprint."""
     lines = df.select(F.col(f"`{document}`").alias("document"), *_keys(document, text),
                       F.posexplode(F.split(text_of(text), "\n")).alias("line", "words"))
     lines = lines.withColumn("words", F.trim("words")).where("words != ''").select(
         "document", *_ROW, "line", F.xxhash64("words").alias("hash"),
-        F.regexp_count("words", F.lit(WORD)).cast("long").alias("words"))
+        word_count("words").alias("words"))
     lines = lines.repartition(*_ROW).dropDuplicates([*_ROW, "line"])
 
     row = Window.partitionBy(*_ROW)
