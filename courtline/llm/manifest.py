@@ -42,41 +42,45 @@ def _above(nodes: list[str]) -> list[str]:
     return [sha256("".join(nodes[i:i + 2]).encode()).hexdigest() for i in range(0, len(nodes), 2)]
 
 
-def _levels(size: int) -> int:
+def _levels(size: int, stride: int) -> int:
     """Levels from ``size`` nodes up to the next stored level, or to the root if that comes first."""
-    return min(STRIDE, (size - 1).bit_length())
+    return min(stride, (size - 1).bit_length())
 
 
-def _subtree(nodes: pa.Table) -> pa.Table:
+def _subtree(nodes: pa.Table, stride: int) -> pa.Table:
     """The node of the next stored level that stands above the given ones."""
     nodes = nodes.sort_by("position")
     size = nodes["size"][0].as_py()
     digests = nodes["digest"].to_pylist()
-    for _ in range(_levels(size)):
+    for _ in range(_levels(size, stride)):
         digests = _above(digests)
-    return pa.table({"tree": nodes["tree"][:1], "position": [nodes["position"][0].as_py() >> STRIDE],
-                     "size": [-(-size >> STRIDE)], "digest": digests})
+    return pa.table({"tree": nodes["tree"][:1], "position": [nodes["position"][0].as_py() >> stride],
+                     "size": [-(-size >> stride)], "digest": digests})
 
 
-def _block() -> Column:
-    return F.shiftright("position", STRIDE).alias("block")
+def _block(stride: int) -> Column:
+    return F.shiftright("position", stride).alias("block")
 
 
-def _store_levels(leaves: DataFrame, folder: str) -> DataFrame:
-    """Write the leaves and every stored level above them; return the topmost, one row per tree."""
+def _store_levels(leaves: DataFrame, folder: str, stride: int) -> DataFrame:
+    """Write the leaves and every ``stride``-th level above them; return the topmost, one row per tree.
+
+    Each level lies in a folder named by its height.
+    """
     spark = leaves.sparkSession
-    number = 0
+    height = 0
     while True:
-        leaves.write.parquet(f"{folder}/{number}")
-        level = spark.read.parquet(f"{folder}/{number}")
+        leaves.write.parquet(f"{folder}/{height}")
+        level = spark.read.parquet(f"{folder}/{height}")
         if (level.agg(F.max("size")).first()[0] or 1) == 1:
             return level
-        leaves = level.select("tree", "position", "size", "digest").groupBy("tree", _block()).applyInArrow(
-            _subtree, NODE)
-        number += 1
+        leaves = level.select("tree", "position", "size", "digest").groupBy("tree", _block(stride)).applyInArrow(
+            lambda nodes: _subtree(nodes, stride), NODE)
+        height += stride
 
 
-def write_manifest(df: DataFrame, folder: str, columns: Sequence[str], key: str, group: str) -> None:
+def write_manifest(df: DataFrame, folder: str, columns: Sequence[str], key: str, group: str,
+                   stride: int = STRIDE) -> None:
     """Write the manifest of ``df`` to the new folder ``folder``.
 
     ``columns`` are those that a row's digest covers. Groups are ordered by their text, null first, and the rows of
@@ -86,16 +90,16 @@ def write_manifest(df: DataFrame, folder: str, columns: Sequence[str], key: str,
     # An equals sign before each name leaves the empty text for the null group.
     tree = F.coalesce(F.concat(F.lit("="), F.col(f"`{group}`").cast("string")), F.lit(""))
     leaves = df.select(tree.alias("tree"), F.col(f"`{key}`").alias("key"), row_digest(columns).alias("digest"))
-    roots = _store_levels(with_positions(leaves, "tree", ["key", "digest"]), f"{folder}/rows")
+    roots = _store_levels(with_positions(leaves, "tree", ["key", "digest"]), f"{folder}/rows", stride)
     named = roots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest")
-    _store_levels(with_positions(named, "tree", ["key"]), f"{folder}/groups")
+    _store_levels(with_positions(named, "tree", ["key"]), f"{folder}/groups", stride)
 
 
-def _siblings(nodes: pa.Table, above: pa.Table) -> pa.Table:
+def _siblings(nodes: pa.Table, above: pa.Table, stride: int) -> pa.Table:
     """The nodes of one subtree with their siblings up to the root; ``above`` holds those of the subtree's top."""
     nodes, top = nodes.sort_by("position"), above.to_pylist()[0]
     levels = [nodes["digest"].to_pylist()]
-    for _ in range(_levels(nodes["size"][0].as_py())):
+    for _ in range(_levels(nodes["size"][0].as_py(), stride)):
         levels.append(_above(levels[-1]))
     siblings, on_left = [], []
     for place in range(len(nodes)):
@@ -113,15 +117,20 @@ def _descend(leaves: DataFrame, folder: str, above: DataFrame) -> DataFrame:
     """Add the proof columns to the leaves of the trees in ``folder``; ``above`` has those of each tree's root."""
     spark = leaves.sparkSession
     known = above.withColumn("block", F.lit(0).cast("long"))
-    for number in sorted(map(int, child_folders(spark, folder)), reverse=True):
-        level = leaves if number == 0 else spark.read.parquet(f"{folder}/{number}")
-        schema = ", ".join(f"{name} {kind}" for name, kind in level.dtypes) + (
-            ", siblings array<string>, on_left array<boolean>, subroot string, root string")
-        known = level.groupBy("tree", _block()).cogroup(known.groupBy("tree", "block")).applyInArrow(
-            _siblings, schema).withColumn("block", F.col("position"))
+    heights = sorted(map(int, child_folders(spark, folder)), reverse=True)
+    for height, next_height in zip(heights, [heights[0], *heights], strict=False):
+        known = _one_down(leaves if height == 0 else spark.read.parquet(f"{folder}/{height}"), known, next_height - height)
     return known.drop("block")
 
 
+def _one_down(level: DataFrame, above: DataFrame, stride: int) -> DataFrame:
+    """Add the proof columns to a stored level from those of the level ``stride`` higher."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in level.dtypes) + (
+        ", siblings array<string>, on_left array<boolean>, subroot string, root string")
+    return level.groupBy("tree", _block(stride)).cogroup(above.groupBy("tree", "block")).applyInArrow(
+        lambda nodes, top: _siblings(nodes, top, stride), schema).withColumn("block", F.col("position"))
+
+
 def _with_proofs(spark: SparkSession, folder: str, leaves: DataFrame) -> DataFrame:
     top = max(map(int, child_folders(spark, f"{folder}/groups")))
     root = spark.read.parquet(f"{folder}/groups/{top}").select(
