@@ -37,7 +37,8 @@ def word_count(line: str) -> Column:
     Such scripts take three bytes a letter, so lines with few bytes a letter are spared the slow search for them.
     """
     spaced = F.length(line) - F.length(F.translate(line, SPACES, "")) + 1
-    return F.when(2 * F.octet_length(line) > 3 * F.length(line), F.regexp_count(line, F.lit(WORD))).otherwise(spaced).cast("long")
+    found = F.regexp_count(line, F.lit(WORD))
+    return F.when(2 * F.octet_length(line) > 3 * F.length(line), found).otherwise(spaced).cast("long")
 
 
 def line_stretches(df: DataFrame, document: str, text: str, min_words: int) -> DataFrame:

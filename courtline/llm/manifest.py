@@ -168,9 +168,11 @@ def verify(folder: str, later: DataFrame, columns: Sequence[str], key: str) -> D
     unchanged = now.select(F.col("_key").alias("_same_key"), F.col("_now").alias("_same"))
     latest = now.groupBy("_key").agg(F.max("_now").alias("_now"))
     leaves = later.sparkSession.read.parquet(f"{folder}/rows/0")
-    leaves = leaves.join(unchanged, F.col("key").eqNullSafe(F.col("_same_key")) & (F.col("digest") == F.col("_same")), "left")
+    same = F.col("key").eqNullSafe(F.col("_same_key")) & (F.col("digest") == F.col("_same"))
+    leaves = leaves.join(unchanged, same, "left")
     leaves = leaves.join(latest, F.col("key").eqNullSafe(F.col("_key")), "left").select(
         "tree", "position", "size", "digest", "key", F.coalesce("_same", "_now").alias("now"))
     folded_root = folded(F.col("now"), F.col("siblings"), F.col("on_left"))
     return _with_proofs(later.sparkSession, folder, leaves).withColumn("folded_root", folded_root).selectExpr(
-        *PROOF_COLUMNS, "folded_root").withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+        *PROOF_COLUMNS, "folded_root").withColumn(
+        "verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))

@@ -223,10 +223,10 @@ def _entries(exits: list[bytes]) -> list[int]:
 
 def _settled(chunks: DataFrame) -> DataFrame:
     """Solve the chunks of long conversations until each has started from its right neighbour's costs."""
-    end, none = F.lit(bytearray(AT_END)), F.lit(bytearray())
-    given = chunks.withColumns({"right": end, "costs": none})
+    run = F.udf(solve, "costs binary, before binary", useArrow=True)
+    given = chunks.withColumns({"right": F.lit(bytearray(AT_END)), "costs": F.lit(bytearray())})
     while True:
-        solved = cut_lineage(given.withColumn("solved", F.udf(solve, "costs binary, before binary", useArrow=True)("codes", "right", "costs")).select(
+        solved = cut_lineage(given.withColumn("solved", run("codes", "right", "costs")).select(
             *chunks.columns, "right", "solved.*"))
         neighbour = solved.select("key", (F.col("chunk") - 1).alias("chunk"), F.col("before").alias("found"),
                                   F.substring("codes", 1, 1).alias("next_code"))
@@ -240,9 +240,11 @@ def _audit_long(chunks: DataFrame) -> DataFrame:
     """Audits of the chunks of long conversations."""
     last = F.col("chunk") == F.col("chunks") - 1
     chunks = cut_lineage(_settled(chunks))
-    exits = chunks.select("key", "chunk", F.udf(_exits, "binary", useArrow=True)("codes", "costs", last).alias("exits"))
-    entries = exits.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("chunk", "exits")))["exits"].alias("exits")).select(
-        "key", F.posexplode(F.udf(_entries, "array<int>", useArrow=True)("exits")).alias("chunk", "entry"))
+    exits = F.udf(_exits, "binary", useArrow=True)("codes", "costs", last)
+    entries = F.udf(_entries, "array<int>", useArrow=True)("exits")
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", exits.alias("exits"))))["exits"]
+    entries = chunks.groupBy("key").agg(in_order.alias("exits")).select(
+        "key", F.posexplode(entries).alias("chunk", "entry"))
     return chunks.join(entries, ["key", "chunk"]).select(
         "key", "chunk", F.concat("codes", F.coalesce("next_code", F.lit(""))).alias("pairs"), "codes",
         F.udf(trace, TRACED, useArrow=True)("codes", "costs", "entry", last).alias("traced"))
@@ -251,8 +253,9 @@ def _audit_long(chunks: DataFrame) -> DataFrame:
 def audits(turns: DataFrame) -> DataFrame:
     """Per conversation: counts of faults and of illegal neighbours, and the cost and edits of its repair."""
     chunks = cut_lineage(coded_chunks(turns))
+    traced = F.udf(_audit_whole, TRACED, useArrow=True)("codes")
     parts = chunks.where("chunks = 1").select(
-        "key", "chunk", F.col("codes").alias("pairs"), "codes", F.udf(_audit_whole, TRACED, useArrow=True)("codes").alias("traced"))
+        "key", "chunk", F.col("codes").alias("pairs"), "codes", traced.alias("traced"))
     long = chunks.where("chunks > 1")
     if not long.isEmpty():
         parts = parts.unionByName(_audit_long(long))
@@ -317,8 +320,8 @@ def repaired_turns(df: DataFrame, conversation: str = "conv_id", turn: str = "tu
                    text: str = "text") -> DataFrame:
     """The turns of every conversation after its repair.
 
-    Columns: the conversation, as it is named in ``df``; ``place`` from 0; ``edit``, K for kept, R for a changed role and I for
-    a new, empty turn; ``role`` and ``text``. See ``repair_report`` for odd rows.
+    Columns: the conversation, as it is named in ``df``; ``place`` from 0; ``edit``, K for kept, R for a
+    changed role and I for a new, empty turn; ``role`` and ``text``. See ``repair_report`` for odd rows.
     """
     turns = _prepared(df, conversation, turn, role, text)
     rows = _beside_audits(turns, cut_lineage(audits(turns))).mapInArrow(
@@ -333,8 +336,8 @@ def repair_report(df: DataFrame, conversation: str = "conv_id", turn: str = "tur
     Turns are ordered by number, null first, and then by role and text, so repeated turns have a fixed
     order. ``gaps`` counts missing turn numbers. A turn's first fault counts: blank, duplicate (role and text
     seen earlier) or truncated (its last visible character ends no sentence). ``illegal`` counts neighbours
-    whose roles may not follow each other. ``audit`` has a letter an edit: D delete, I insert, K keep, R new role; ``cost`` is
-    their cost. ``repaired_sha256`` covers the turns as ``role:text`` lines.
+    whose roles may not follow each other. ``audit`` has a letter an edit: D delete, I insert, K keep,
+    R new role; ``cost`` is their cost. ``repaired_sha256`` covers the turns as ``role:text`` lines.
 
     A null role or text counts as empty, and null conversation names are one conversation. The
     ids in the first column of ``conversations`` are reported even without turns: with zeros, no edits and the digest
