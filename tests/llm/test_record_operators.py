@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courtline.llm import line_dedup, manifest, quality, token_counts, turn_repair, url_filter
 from courtline.llm.corpus import distinct_sample
 from courtline.llm.positions import with_positions
@@ -186,3 +187,9 @@ def test_repeated_lines_without_spaces_go(spark, line):
     text = "\n".join(line.format(i) for i in range(20))
     rows = line_dedup.drop_repeats(spark.createDataFrame([(1, text), (2, text)], DOCS)).orderBy("doc_id").collect()
     assert [(r.text, r.lines_removed) for r in rows] == [(text, 0), ("", 20)]
+
+
+def test_pipeline_keeps_documents_with_a_column_of_its_own_name(spark):
+    docs = spark.createDataFrame([(1, "", 7), (2, "Some text.", 0)], "doc_id long, text string, lines_removed int")
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text, r.lines_removed, r.n_chars) for r in rows] == [(1, "", 7, 0), (2, "Some text.", 0, 10)]
