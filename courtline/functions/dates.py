@@ -40,6 +40,11 @@ def require_iso_date(c) -> Column:
         F.raise_error(F.concat(F.lit("not a date written yyyy-MM-dd: "), c)).cast("boolean"))
 
 
+def month_label(c) -> Column:
+    """The month of a date as yyyy-MM, by which tables of lines and team-games are partitioned."""
+    return F.date_format(_col(c), "yyyy-MM")
+
+
 def year_at_least(c, year: int) -> Column:
     """``year(c) >= year`` written as a range, so it can reach the scan; nulls fail."""
     return _col(c) >= F.make_date(F.lit(year), F.lit(1), F.lit(1))

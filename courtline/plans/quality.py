@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.dates import feed_date, iso_date
+from courtline.functions.dates import feed_date, iso_date, month_label
 from courtline.operators import validation as V
 from courtline.operators.cleaning import duplicate_groups, null_profile, numeric_columns
 from courtline.operators.lines import TEAM_TOTALS, dated_lines
@@ -67,19 +67,32 @@ def validate_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- newest versions
 
+def line_order() -> list:
+    """Version order of a line: landed later, then greater row number."""
+    return [F.col("ingested_at"), F.col("row_index")]
+
+
+def team_lines(box: DataFrame) -> DataFrame:
+    """Lines with a team and a real date, all versions."""
+    return box.withColumn("game_date", iso_date("game_date")).where(
+        F.col("game_date").isNotNull() & F.col("team").isNotNull())
+
+
 def latest_lines(box: DataFrame) -> DataFrame:
     """Newest delivered version of each (player, team, game_date) line."""
-    dated = box.withColumn("game_date", iso_date("game_date")).where(
-        F.col("game_date").isNotNull() & F.col("team").isNotNull())
-    return latest_by(dated, LINE_KEYS, [F.col("ingested_at"), F.col("row_index")])
+    return latest_by(team_lines(box), LINE_KEYS, line_order())
 
 
 def latest_box_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert newest line versions into a table keyed by player, team and game_date."""
+    """Upsert newest line versions into a table keyed by player, team and game_date.
+
+    Late lines reach back over months, so a delivery touches most days of a month it touches at all; the table is
+    partitioned by month and has a thirtieth of the folders and files.
+    """
     path = f"{dataset_root(spark, data_dir)}/latest_box_score_lines"
-    updates = latest_lines(box_scores(spark, data_dir))
-    return merge_latest(spark, path, updates, LINE_KEYS,
-                        [F.col("ingested_at"), F.col("row_index")], partition_by=["game_date"])
+    updates = team_lines(box_scores(spark, data_dir)).withColumn("game_month", month_label("game_date"))
+    merged = merge_latest(spark, path, updates, LINE_KEYS, line_order(), partition_by=["game_month"])
+    return merged.drop("game_month")
 
 
 def game_versions(feeds: DataFrame) -> DataFrame:

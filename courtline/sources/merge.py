@@ -4,9 +4,10 @@
 keeping per key the version with the greatest ``order`` tuple. The merge is
 idempotent: applying the same updates twice leaves the table unchanged.
 
-* With ``partition_by``, only the partitions that the updates touch are read,
+* With ``partition_by``, only the partitions in which a row is new or newer are
   merged and rewritten (dynamic partition overwrite); the merged rows are
-  checkpointed first, so the rewrite never reads the files it replaces.
+  checkpointed first, so the rewrite never reads the files it replaces. A
+  merge that changes nothing writes nothing.
 * Without it, each merge writes a new numbered version folder; readers take
   the newest version whose write committed, so a failed merge leaves the
   previous version in place.
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.operators.versions import latest_by
 from courtline.session import ensure_checkpoint_dir, materialize
@@ -49,8 +51,13 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     if current is not None:
         current = current.select(*columns)
         if partitioned:
-            touched = updates.select(*partition_by).distinct()
-            current = current.join(touched, list(partition_by), "left_semi").select(*updates.columns)
+            updates = materialize(latest_by(updates, keys, order))
+            held = current.select(*keys, F.struct(*order).alias("_held"))
+            changed = updates.join(held, list(keys), "left").where(
+                F.col("_held").isNull() | (F.struct(*order) > F.col("_held")))
+            touched = materialize(changed.select(*partition_by).distinct())
+            current, updates = (df.join(touched, list(partition_by), "left_semi").select(*columns)
+                                for df in (current, updates))
         updates = current.unionByName(updates)
     ensure_checkpoint_dir(spark)
     merged = materialize(latest_by(updates, keys, order))

@@ -71,9 +71,10 @@ def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> No
     replace_partitions(df, path, columns)
 
 
-def append_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Append rows into their partitions and mark the table written."""
-    spread = df.repartitionByRange(*[F.col(c) for c in columns], F.xxhash64(*df.columns))
+def append_partitions(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[str] = ()) -> None:
+    """Append rows into their partitions, sorted by ``order``, and mark the table written."""
+    sort = [*columns, *order]
+    spread = df.repartitionByRange(*sort, F.xxhash64(*df.columns)).sortWithinPartitions(*sort)
     spread.write.mode("append").partitionBy(*columns).parquet(path)
     write_marker(df.sparkSession, f"{path.rstrip('/')}/{WRITTEN}")
 

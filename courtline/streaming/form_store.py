@@ -4,7 +4,7 @@ Lines arrive in batches (one per ingest day when files land daily). For each
 batch the store
 
 1. appends the player lines it lacks to a deduplicated line store
-   partitioned by game_date, reading only the batch's days;
+   partitioned by month, reading only the batch's days;
 2. recomputes the touched team-games (totals and win flag);
 3. recomputes the form series (adjusted EMAs, rest days) of every team with a
    touched team-game, from its earliest touched day onward, reading the

@@ -2,7 +2,7 @@
 
 A line counts while it lands before midnight of game day + 31; later lines go
 to a late-lines table. Counted lines are kept, deduplicated, in an
-append-only store partitioned by game_date: a batch appends only the lines
+append-only store partitioned by month: a batch appends only the lines
 the store lacks. The totals of the touched days are then recomputed from the
 store and their month partitions of the totals table rewritten. Both steps
 are idempotent, so a batch replayed after a failure changes nothing, and no
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.functions.dates import month_label
 from courtline.operators.aggregates import TEAM_STAT_NAMES, team_game_stats
 from courtline.operators.lines import player_lines
 from courtline.schemas import BOX_SCORES
@@ -25,6 +26,7 @@ from courtline.streaming.common import (append_partitions, file_stream, overwrit
 ACCEPT_DAYS = 31
 LINE_SCHEMA = T.StructType([f if f.name != "game_date" else T.StructField("game_date", T.DateType())
                             for f in BOX_SCORES.fields])
+STORED_LINE_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("game_month", T.StringType())])
 
 
 def accepted(lines: DataFrame, days: int = ACCEPT_DAYS) -> F.Column:
@@ -36,20 +38,20 @@ def accepted(lines: DataFrame, days: int = ACCEPT_DAYS) -> F.Column:
 def merge_lines(spark: SparkSession, store: str, new_lines: DataFrame) -> DataFrame:
     """Append the lines the store lacks; return every stored line of the touched days.
 
-    Only the touched day partitions are read, and set difference compares rows with nulls
-    equal, so a replayed batch appends nothing.
+    Only the months of the batch are read, and of their files, which are sorted by day, the parts with
+    touched days. Set difference compares rows with nulls equal, so a replayed batch appends nothing.
     """
-    new_lines = materialize(new_lines.select(*LINE_SCHEMA.fieldNames()).distinct())
-    days = touched(new_lines, "game_date")
-    current = read_or_empty(spark, store, LINE_SCHEMA).where(days)
-    missing = new_lines.subtract(current.select(*LINE_SCHEMA.fieldNames()))
-    append_partitions(missing, store, ["game_date"])
-    return read_or_empty(spark, store, LINE_SCHEMA).where(days)
+    new_lines = materialize(with_month(new_lines.select(*LINE_SCHEMA.fieldNames()).distinct()))
+    days = touched(new_lines, "game_month") & touched(new_lines, "game_date")
+    columns = STORED_LINE_SCHEMA.fieldNames()
+    current = read_or_empty(spark, store, STORED_LINE_SCHEMA).where(days)
+    append_partitions(new_lines.subtract(current.select(*columns)), store, ["game_month"], ["game_date"])
+    return read_or_empty(spark, store, STORED_LINE_SCHEMA).where(days).select(*LINE_SCHEMA.fieldNames())
 
 
 def with_month(df: DataFrame) -> DataFrame:
-    """Add the yyyy-MM partition column of the small derived tables."""
-    return df.withColumn("game_month", F.date_format("game_date", "yyyy-MM"))
+    """Add the yyyy-MM partition column."""
+    return df.withColumn("game_month", month_label("game_date"))
 
 
 def replace_rows(spark: SparkSession, path: str, schema: T.StructType, fresh: DataFrame,
