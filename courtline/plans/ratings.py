@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.aggregates import team_game_stats
-from courtline.operators.lines import player_lines
+from courtline.operators.lines import team_game_lines
 from courtline.session import materialize
 from courtline.sources.tables import box_scores, fixtures
 
@@ -111,5 +111,5 @@ def rate_teams(sides: DataFrame) -> DataFrame:
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each team's offence and defence per season from its results."""
-    stats = team_game_stats(player_lines(box_scores(spark, data_dir)))
+    stats = team_game_stats(team_game_lines(box_scores(spark, data_dir)))
     return rate_teams(scored_sides(fixtures(spark, data_dir), stats))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.ema import decay
 from courtline.operators.aggregates import team_game_stats
-from courtline.operators.lines import player_lines
+from courtline.operators.lines import team_game_lines
 from courtline.plans import sql_common
 from courtline.plans.player_form import daily_scores, newest_player_lines
 from courtline.plans.quality import LATEST_BOX_SCORE_LINES_SQL
@@ -46,7 +46,7 @@ def forecast_errors(series: DataFrame, spans: Sequence[int] = SPANS) -> DataFram
 
 def points_series(box: DataFrame) -> DataFrame:
     """Points per game of every team, and per day of every player."""
-    teams = team_game_stats(player_lines(box)).select(
+    teams = team_game_stats(team_game_lines(box)).select(
         F.lit("team").alias("kind"), F.col("team").alias("name"), F.col("game_date").alias("day"),
         F.col("pts").alias("value"))
     players = daily_scores(newest_player_lines(box)).select(F.lit("player"), "player", "game_date", "score")

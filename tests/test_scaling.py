@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 
+from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
+from courtline.operators.lines import team_game_lines
 from courtline.plans import players
 from courtline.schemas import BOX_SCORES
 
@@ -36,6 +38,14 @@ def lines(spark, *changes: dict):
                                  BOX_SCORES)
 
 
+def test_roll_up_counts_equal_lines_once_and_shuffles_once(spark):
+    # The second and third differ only in which of two columns holds the value.
+    box = lines(spark, {}, {"stl": 1}, {"blk": 1}, {"blk": 1})
+    stats = planned(spark, lambda: (plan_of(s := team_game_stats(team_game_lines(box, STAT_SOURCES))), s.first().pts))
+    assert stats[0].count("Exchange") == 1
+    assert stats[1] == 15
+
+
 def test_recent_lines_are_shuffled_once(spark):
     box = lines(spark, {}, {}, {"stl": 1})
     plan, rows = planned(spark, lambda: (plan_of(df := players.last_ten_games(box)), df.count()))
