@@ -72,9 +72,12 @@ def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> No
 
 
 def append_partitions(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[str] = ()) -> None:
-    """Append rows into their partitions, sorted by ``order``, and mark the table written."""
+    """Append the distinct rows into their partitions, sorted by ``order``, and mark the table written.
+
+    Equal rows meet in one range of ``order``, so one shuffle both drops repeats and lays out the files.
+    """
     sort = [*columns, *order]
-    spread = df.repartitionByRange(*sort, F.xxhash64(*df.columns)).sortWithinPartitions(*sort)
+    spread = df.repartitionByRange(*sort).dropDuplicates().sortWithinPartitions(*sort)
     spread.write.mode("append").partitionBy(*columns).parquet(path)
     write_marker(df.sparkSession, f"{path.rstrip('/')}/{WRITTEN}")
 

@@ -74,7 +74,7 @@ class FormStore:
 
     def merge(self, batch: DataFrame) -> None:
         ensure_checkpoint_dir(self.spark)
-        new_lines = player_lines(batch)
+        new_lines = player_lines(batch, distinct=False)
         merged = merge_lines(self.spark, self.lines, new_lines)
         fresh = team_game_stats(merged, with_win=True)
         start = fresh.groupBy("team").agg(F.min("game_date").alias("_from"))

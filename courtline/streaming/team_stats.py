@@ -20,6 +20,7 @@ from courtline.operators.aggregates import TEAM_STAT_NAMES, team_game_stats
 from courtline.operators.lines import player_lines
 from courtline.schemas import BOX_SCORES
 from courtline.session import dataset_root, ensure_checkpoint_dir, materialize
+from courtline.sources.files import is_written
 from courtline.streaming.common import (append_partitions, file_stream, overwrite_partitions, read_or_empty,
                                         run_until_caught_up, stream_checkpoint, table_files, touched, write_batch)
 
@@ -41,11 +42,13 @@ def merge_lines(spark: SparkSession, store: str, new_lines: DataFrame) -> DataFr
     Only the months of the batch are read, and of their files, which are sorted by day, the parts with
     touched days. Set difference compares rows with nulls equal, so a replayed batch appends nothing.
     """
-    new_lines = materialize(with_month(new_lines.select(*LINE_SCHEMA.fieldNames()).distinct()))
+    new_lines = with_month(new_lines.select(*LINE_SCHEMA.fieldNames()))
     days = touched(new_lines, "game_month") & touched(new_lines, "game_date")
     columns = STORED_LINE_SCHEMA.fieldNames()
-    current = read_or_empty(spark, store, STORED_LINE_SCHEMA).where(days)
-    append_partitions(new_lines.subtract(current.select(*columns)), store, ["game_month"], ["game_date"])
+    if is_written(spark, store):
+        current = spark.read.schema(STORED_LINE_SCHEMA).parquet(store).where(days)
+        new_lines = new_lines.select(*columns).subtract(current.select(*columns))
+    append_partitions(new_lines, store, ["game_month"], ["game_date", "team", "player"])
     return read_or_empty(spark, store, STORED_LINE_SCHEMA).where(days).select(*LINE_SCHEMA.fieldNames())
 
 
@@ -82,13 +85,12 @@ def team_stats_stream(spark: SparkSession, source_dir: str, out_root: str, check
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = player_lines(batch).persist()
-        write_batch(lines.where(~accepted(lines)), late_path, batch_id)
+        lines = player_lines(batch, distinct=False)
+        write_batch(lines.where(~accepted(lines)).distinct(), late_path, batch_id)
         counted = lines.where(accepted(lines))
         merged = merge_lines(spark, store, counted)
         fresh = with_month(team_game_stats(merged).select("game_date", "team", *TEAM_STAT_NAMES))
         replace_rows(spark, totals, TOTALS_SCHEMA, fresh, ["game_date", "team"])
-        lines.unpersist()
 
     run_until_caught_up(file_stream(spark, source_dir, BOX_SCORES, glob, max_files), handle, checkpoint)
     return totals

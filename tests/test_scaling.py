@@ -9,6 +9,7 @@ from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
 from courtline.operators.lines import team_game_lines
 from courtline.plans import players
 from courtline.schemas import BOX_SCORES
+from courtline.streaming.common import append_partitions
 
 # Plans as they are for tables too large to broadcast.
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -52,3 +53,10 @@ def test_recent_lines_are_shuffled_once(spark):
     assert rows == 2
     # Only the shuffle of whole lines carries all columns: the others hold a player's dates.
     assert plan.count("Exchange") == 4 and "SortMergeJoin" not in plan
+
+
+def test_repeated_rows_are_appended_once(spark, tmp_path):
+    rows = spark.createDataFrame([("2024-01", 1, None), ("2024-01", 1, None), ("2024-02", 1, "a")],
+                                 "month string, day int, note string")
+    append_partitions(rows, str(tmp_path / "rows"), ["month"], ["day"])
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 2
