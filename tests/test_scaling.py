@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import TaskContext
 
+from courtline.ml.network import sum_on_executors
 from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
 from courtline.operators.lines import team_game_lines
 from courtline.plans import players
@@ -55,6 +57,14 @@ def test_recent_lines_are_shuffled_once(spark):
     assert plan.count("Exchange") == 4 and "SortMergeJoin" not in plan
 
 
+def test_sums_reach_the_driver_as_one_element(spark):
+    def add(a, b):
+        assert TaskContext.get() is not None
+        return a + b
+
+    assert sum_on_executors(spark.sparkContext.parallelize(range(100), 20), add) == 4950
+
+
 def test_repeated_rows_are_appended_once(spark, tmp_path):
     rows = spark.createDataFrame([("2024-01", 1, None), ("2024-01", 1, None), ("2024-02", 1, "a")],
                                  "month string, day int, note string")
