@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from courtline.sources.tables import box_scores, teams
 
+#: Tasks that share the rows of one name; a tenth of all lines are named "Team Totals".
+SHARES = 32
+
 
 def resolve_codes(df: DataFrame, column: str, team_rows: DataFrame) -> DataFrame:
     """Replace team codes by the abbreviation they equal without outer spaces, if need be in any case.
@@ -25,13 +28,15 @@ def resolve_spellings(df: DataFrame, column: str) -> DataFrame:
     """Replace names that are equal without outer spaces and case by their most frequent spelling.
 
     On a tie the least spelling is taken. Names are counted before they are shuffled, so a name that many rows
-    share costs one row a task.
+    share costs one row a task. The rows of a name are spread over ``SHARES`` tasks when they are joined.
     """
     folded = F.lower(F.trim(column))
     counts = df.groupBy(folded.alias("_folded"), F.trim(column).alias("_spelling")).agg(F.count("*").alias("_uses"))
     chosen = counts.groupBy("_folded").agg(F.min(F.struct(-F.col("_uses"), "_spelling"))["_spelling"].alias("_chosen"))
-    return df.join(chosen, folded == F.col("_folded"), "left").withColumn(
-        column, F.col("_chosen")).drop("_folded", "_chosen")
+    chosen = chosen.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(SHARES))
+    return df.join(chosen, (folded == F.col("_folded")) & (share == F.col("_share")), "left").withColumn(
+        column, F.col("_chosen")).drop("_folded", "_chosen", "_share")
 
 
 def resolve_names(box: DataFrame, team_rows: DataFrame) -> DataFrame:

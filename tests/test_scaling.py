@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from courtline.ml.network import sum_on_executors
 from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
 from courtline.operators.lines import team_game_lines
-from courtline.plans import players
+from courtline.plans import names, players
 from courtline.schemas import BOX_SCORES
 from courtline.streaming.common import append_partitions
 
@@ -57,6 +58,13 @@ def test_recent_lines_are_shuffled_once(spark):
     assert plan.count("Exchange") == 4 and "SortMergeJoin" not in plan
 
 
+def test_lines_of_one_name_are_joined_by_many_tasks(spark):
+    box = spark.range(2000).withColumn("player", F.lit("Team Totals"))
+    tasks = planned(spark, lambda: names.resolve_spellings(box, "player").select(
+        F.spark_partition_id()).distinct().count())
+    assert tasks > 1
+
+
 def test_sums_reach_the_driver_as_one_element(spark):
     def add(a, b):
         assert TaskContext.get() is not None
