@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import TaskContext
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from courtline.ml import regressors
 from courtline.ml.network import sum_on_executors
 from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
 from courtline.operators.lines import team_game_lines
@@ -73,6 +75,15 @@ def test_sums_reach_the_driver_as_one_element(spark):
     assert sum_on_executors(spark.sparkContext.parallelize(range(100), 20), add) == 4950
 
 
+def test_forests_are_fitted_on_one_partition_a_core(spark):
+    class Counter(RandomForestRegressor):
+        def fit(self, df):
+            return df.rdd.getNumPartitions()
+
+    rows = spark.range(100).select(F.array(F.col("id").cast("double")).alias("features")).repartition(40)
+    assert regressors.fit(Counter(), rows) == spark.sparkContext.defaultParallelism
+
+
 def test_repeated_rows_are_appended_once(spark, tmp_path):
     rows = spark.createDataFrame([("2024-01", 1, None), ("2024-01", 1, None), ("2024-02", 1, "a")],
                                  "month string, day int, note string")
