@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from courtline.ml.bundle import NetworkBundle
 from courtline.ml.metrics import regression_metrics
 from courtline.ml.features import with_split
-from courtline.ml.network import (COMPACT, NetworkSpec, NetworkTrainer, chunked, fresh_state, gradients, init_weights,
-                                  predict)
+from courtline.ml.network import (COMPACT, NetworkSpec, NetworkTrainer, adam_step, chunked, flat, fresh_state, gradients,
+                                  init_weights, predict, shaped)
 from courtline.ml.scaler import PopulationScaler
 from courtline.plans import models
 from tests.compare import assert_same_rows
@@ -130,6 +130,22 @@ def test_network_is_trained_again_when_its_rows_change(spark, tmp_path, monkeypa
     assert models.network_training_history(spark, "").collect() != first and trained == [20, 20]
 
 
+def test_adam_steps_match_the_textbook_update():
+    rng, spec = np.random.default_rng(5), NetworkSpec(inputs=2, hidden=[3])
+    params = [rng.normal(size=(2, 3)), rng.normal(size=3)]
+    expected, (step, m, v) = flat(params), (0, np.zeros(9), np.zeros(9))
+    vector = flat(params)
+    state = (0, [np.zeros(9)], [np.zeros(9)])
+    for _ in range(5):
+        grads = [rng.normal(size=p.shape) for p in params]
+        state = adam_step([vector], [flat(grads)], state, spec)
+        g, step = flat(grads) + spec.weight_decay * expected, step + 1
+        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+        expected = expected - 1e-3 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+    np.testing.assert_allclose(vector, expected, rtol=1e-10)
+    assert [p.shape for p in shaped(vector, params)] == [(2, 3), (3,)]
+
+
 def test_chunks_have_a_fixed_size_whatever_the_batches():
     table = pa.table({"x": [[float(i), -float(i)] for i in range(23)], "y": [float(i) for i in range(23)]})
     for batch_rows in (1, 4, 5, 23):
