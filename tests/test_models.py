@@ -130,6 +130,30 @@ def test_network_is_trained_again_when_its_rows_change(spark, tmp_path, monkeypa
     assert models.network_training_history(spark, "").collect() != first and trained == [20, 20]
 
 
+def test_rows_of_a_network_are_derived_once(spark, tmp_path, monkeypatch):
+    derived = spark.sparkContext.accumulator(0)
+
+    def label(i):
+        derived.add(1)
+        return 2.0 * i
+
+    def rows(*_):
+        found = spark.range(40).select(
+            F.current_date().alias("game_date"), *[F.lit("x").alias(c) for c in ("player", "team", "team_a", "team_b")],
+            F.array(F.col("id").cast("double")).alias("features"), F.udf(label, "double")("id").alias("label"),
+            F.when(F.col("id") % 4 == 0, "test").when(F.col("id") % 4 == 1, "stop").otherwise("train").alias("split"))
+        return found, ["a"]
+
+    train = models.train_network
+    monkeypatch.setattr(models, "train_network", lambda *args: train(*args, max_epochs=2))
+    monkeypatch.setattr(models, "_models_root", lambda *_: str(tmp_path))
+    for name in ("PLAYER_NETWORK", "MATCHUP_NETWORK"):
+        monkeypatch.setattr(models, name, models.NetworkJob(name, models.COMPACT, rows))
+    monkeypatch.setattr(models, "matchup_rows", rows)
+    assert models.network_holdout_predictions(spark, "").count() == 20 and derived.value == 80
+    assert models.train_matchup_points_network(spark, "").first()["rows"] == 10 and derived.value == 120
+
+
 def test_adam_steps_match_the_textbook_update():
     rng, spec = np.random.default_rng(5), NetworkSpec(inputs=2, hidden=[3])
     params = [rng.normal(size=(2, 3)), rng.normal(size=3)]
