@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from courtline.operators.lines import player_lines
 from courtline.plans import game_links, ratings, smoothing
 from courtline.schemas import BOX_SCORES
 from tests.compare import assert_same_rows
@@ -74,7 +75,7 @@ def solved(sides):
 
 
 def test_ratings_equal_a_dense_fit(spark, sf001):
-    stats = ratings.team_game_stats(ratings.player_lines(ratings.box_scores(spark, sf001)))
+    stats = ratings.team_game_stats(player_lines(ratings.box_scores(spark, sf001)))
     sides = ratings.scored_sides(ratings.fixtures(spark, sf001), stats).cache()
     got = ratings.rate_teams(sides).collect()
     rows, want = sides.collect(), {}
