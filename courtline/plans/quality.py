@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import feed_date, iso_date, month_label
 from courtline.operators import validation as V
-from courtline.operators.cleaning import duplicate_groups, null_profile, numeric_columns
-from courtline.operators.lines import TEAM_TOTALS, dated_lines
+from courtline.operators.cleaning import drop_placed_duplicates, duplicate_groups, null_profile, numeric_columns
+from courtline.operators.lines import LINE_PLACE, TEAM_TOTALS, dated_lines
 from courtline.operators.versions import latest_by
 from courtline.schemas import BOX_SCORES, COUNT_COLUMNS
 from courtline.session import dataset_root
@@ -24,15 +24,22 @@ GAME_COLUMNS = ["id", "date", "season", "status", "period", "postseason", "home_
 
 # ---------------------------------------------------------------- validation
 
+def with_outcome(checked: DataFrame) -> DataFrame:
+    return checked.withColumn("outcome", F.when(F.size("rules") == 0, "clean").otherwise("quarantine"))
+
+
 def checked_box_scores(box: DataFrame) -> DataFrame:
-    """Distinct rows with the array of rules each breaks (empty when clean)."""
-    return V.with_failures(box.dropDuplicates(), V.box_score_rules())
+    """Distinct rows with the array of rules each breaks (empty when clean) and the outcome.
+
+    Rows are checked before copies are dropped, so that one sort serves both that and writing by outcome.
+    """
+    checked = with_outcome(V.with_failures(box.repartition(*LINE_PLACE), V.box_score_rules()))
+    return drop_placed_duplicates(checked, ["outcome", *box.columns])
 
 
 def write_validated(df: DataFrame, path: str) -> None:
     """Write checked rows once, split into outcome=clean and outcome=quarantine folders."""
-    (df.withColumn("outcome", F.when(F.size("rules") == 0, "clean").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+    df.write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
 def validate_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +64,8 @@ def validate_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per failed response or record check; records are written as clean or quarantine."""
     responses, recs = feed_failures(game_feeds(spark, data_dir))
     path = f"{dataset_root(spark, data_dir)}/game_feed_validation"
-    write_validated(recs.select("response_id", "fetched_at", F.col("position").cast("int"),
-                                "rec", "rules"), path)
+    write_validated(with_outcome(recs.select("response_id", "fetched_at", F.col("position").cast("int"),
+                                             "rec", "rules")), path)
     quarantined = spark.read.parquet(path).where(F.col("outcome") == "quarantine")
     record_rows = quarantined.select("response_id", "position", F.col("rec.id").alias("record_id"), "rules")
     return (V.explode_failures(responses).unionByName(V.explode_failures(record_rows))

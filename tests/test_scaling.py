@@ -12,7 +12,7 @@ from courtline.ml import regressors
 from courtline.ml.network import sum_on_executors
 from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
 from courtline.operators.lines import team_game_lines
-from courtline.plans import names, players
+from courtline.plans import names, players, quality
 from courtline.schemas import BOX_SCORES
 from courtline.streaming.common import append_partitions
 
@@ -89,3 +89,11 @@ def test_repeated_rows_are_appended_once(spark, tmp_path):
                                  "month string, day int, note string")
     append_partitions(rows, str(tmp_path / "rows"), ["month"], ["day"])
     assert spark.read.parquet(str(tmp_path / "rows")).count() == 2
+
+
+def test_copies_are_found_with_one_sort_and_no_hash_table(spark):
+    # Made-up lines; the second and third are copies of each other.
+    box = lines(spark, {}, {"stl": 1, "fg_pct": 0.0}, {"stl": 1, "fg_pct": -0.0}, {"stl": None, "fg_pct": 0.0})
+    plan, rows = planned(spark, lambda: (plan_of(df := quality.checked_box_scores(box)), df.count()))
+    assert rows == 3
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan and plan.count("Sort [") == 1
