@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.dates import iso_date
+from courtline.operators.cleaning import drop_placed_duplicates
+from courtline.operators.lines import LINE_PLACE
 from courtline.schemas import BOX_SCORES
 from courtline.session import dataset_root
 from courtline.sources.files import child_folders
@@ -24,7 +26,7 @@ def unseen_rows(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """
     spark = rows.sparkSession
     if not child_folders(spark, path):
-        return rows.distinct()
+        return drop_placed_duplicates(rows.repartition(*LINE_PLACE))
     first, last = rows.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     stored = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path).where(
         (F.col("batch_id") != batch_id) & F.col("ingested_at").between(F.lit(first), F.lit(last)))
@@ -37,12 +39,11 @@ def clean_box_score_stream(spark: SparkSession, source_dir: str, out_root: str,
     clean_path, quarantine_path = f"{out_root}/clean", f"{out_root}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_day", iso_date("game_date")).persist()
+        batch = batch.withColumn("_day", iso_date("game_date"))
         good = batch.where(F.col("_day").isNotNull()).withColumn("game_date", F.col("_day")).drop("_day")
         bad = batch.where(F.col("_day").isNull()).drop("_day")
         write_batch(unseen_rows(good, clean_path, batch_id), clean_path, batch_id)
         write_batch(unseen_rows(bad, quarantine_path, batch_id), quarantine_path, batch_id)
-        batch.unpersist()
 
     stream = file_stream(spark, source_dir, BOX_SCORES, glob, max_files)
     run_until_caught_up(stream, handle, checkpoint, None)

@@ -14,6 +14,7 @@ from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
 from courtline.operators.lines import team_game_lines
 from courtline.plans import names, players, quality
 from courtline.schemas import BOX_SCORES
+from courtline.streaming import cleaning
 from courtline.streaming.common import append_partitions
 
 # Plans as they are for tables too large to broadcast.
@@ -97,3 +98,9 @@ def test_copies_are_found_with_one_sort_and_no_hash_table(spark):
     plan, rows = planned(spark, lambda: (plan_of(df := quality.checked_box_scores(box)), df.count()))
     assert rows == 3
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan and plan.count("Sort [") == 1
+
+
+def test_streamed_lines_are_cleaned_with_one_shuffle_and_no_hash_table(spark, tmp_path):
+    box = lines(spark, {}, {}, {"stl": 1})
+    plan, rows = planned(spark, lambda: (plan_of(df := cleaning.unseen_rows(box, str(tmp_path / "none"), 0)), df.count()))
+    assert rows == 2 and plan.count("Exchange") == 1 and "Aggregate" not in plan
