@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from courtline.ml import regressors
 from courtline.ml.network import sum_on_executors
 from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
+from courtline.operators.cleaning import drop_placed_duplicates
 from courtline.operators.lines import team_game_lines
 from courtline.plans import names, players, quality
 from courtline.schemas import BOX_SCORES
-from courtline.streaming import cleaning
+from courtline.streaming import cleaning, common
 from courtline.streaming.common import append_partitions
 
 # Plans as they are for tables too large to broadcast.
@@ -104,3 +105,13 @@ def test_streamed_lines_are_cleaned_with_one_shuffle_and_no_hash_table(spark, tm
     box = lines(spark, {}, {}, {"stl": 1})
     plan, rows = planned(spark, lambda: (plan_of(df := cleaning.unseen_rows(box, str(tmp_path / "none"), 0)), df.count()))
     assert rows == 2 and plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_appended_rows_are_sorted_once_and_not_hashed(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(common, "drop_placed_duplicates", lambda df: plans.append(found := drop_placed_duplicates(df)) or found)
+    rows = spark.createDataFrame([("2024-01", 1, -0.0), ("2024-01", 1, 0.0), ("2024-01", 1, None)], "month string, day int, share double")
+    append_partitions(rows, str(tmp_path / "rows"), ["month"], ["day"])
+    plan = planned(spark, lambda: plan_of(plans[0].sortWithinPartitions("month", "day")))
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 2
