@@ -101,12 +101,6 @@ def test_copies_are_found_with_one_sort_and_no_hash_table(spark):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan and plan.count("Sort [") == 1
 
 
-def test_streamed_lines_are_cleaned_with_one_shuffle_and_no_hash_table(spark, tmp_path):
-    box = lines(spark, {}, {}, {"stl": 1})
-    plan, rows = planned(spark, lambda: (plan_of(df := cleaning.unseen_rows(box, str(tmp_path / "none"), 0)), df.count()))
-    assert rows == 2 and plan.count("Exchange") == 1 and "Aggregate" not in plan
-
-
 def test_appended_rows_are_sorted_once_and_not_hashed(spark, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(common, "drop_placed_duplicates", lambda df: plans.append(found := drop_placed_duplicates(df)) or found)
@@ -115,3 +109,15 @@ def test_appended_rows_are_sorted_once_and_not_hashed(spark, tmp_path, monkeypat
     plan = planned(spark, lambda: plan_of(plans[0].sortWithinPartitions("month", "day")))
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
     assert spark.read.parquet(str(tmp_path / "rows")).count() == 2
+
+
+def test_lines_of_a_roll_up_are_sorted_and_not_hashed(spark):
+    box = lines(spark, {}, {}, {"stl": 1})
+    plan, rows = planned(spark, lambda: (plan_of(df := team_game_lines(box)), df.count()))
+    assert rows == 2 and "Aggregate" not in plan
+
+
+def test_streamed_lines_are_cleaned_with_one_shuffle_and_no_hash_table(spark, tmp_path):
+    box = lines(spark, {}, {}, {"stl": 1})
+    plan, rows = planned(spark, lambda: (plan_of(df := cleaning.unseen_rows(box, str(tmp_path / "none"), 0)), df.count()))
+    assert rows == 2 and plan.count("Exchange") == 1 and "Aggregate" not in plan
