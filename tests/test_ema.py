@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtline.functions.ema import ema_adjusted, ema_columns, ema_recursive, frame_rows
-from courtline.operators.timeseries import last_n_dates, with_rest_days
+from courtline.operators.timeseries import last_n_dates, with_emas, with_rest_days
 
 
 def _series(spark, values):
@@ -63,6 +63,18 @@ def test_matches_pandas_ewm(spark, values):
                 assert g == pytest.approx(e, rel=1e-9, abs=1e-9)
 
 
+def test_adjusted_emas_of_long_series_do_not_look_back_from_each_row(spark):
+    # Made-up points with gaps, longer than two blocks of running sums.
+    values = [None if i % 7 == 3 else (i * 37) % 101 for i in range(500)]
+    found = with_emas(_series(spark, values), "k", ["i"], value="x")
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.orderBy("i").collect()
+    series = pd.Series([float("nan") if v is None else float(v) for v in values])
+    for span in (5, 10):
+        assert [r[f"ema{span}"] for r in rows] == pytest.approx(series.ewm(span=span, adjust=True).mean().tolist(), rel=1e-12)
+    assert found.columns == ["k", "i", "x", "ema5", "ema10"]
+
+
 def test_rest_days_and_last_n(spark):
     d = dt.date
     rows = [("BOS", d(2024, 11, 1), 1), ("BOS", d(2024, 11, 3), 2), ("BOS", d(2024, 11, 3), 3),
