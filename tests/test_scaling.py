@@ -12,7 +12,9 @@ from courtline.ml import regressors
 from courtline.ml.network import sum_on_executors
 from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
 from courtline.operators.cleaning import drop_placed_duplicates
+from courtline.operators import placement
 from courtline.operators.lines import team_game_lines
+from courtline.operators.versions import latest_by
 from courtline.plans import names, players, quality
 from courtline.schemas import BOX_SCORES
 from courtline.streaming import cleaning, common
@@ -121,3 +123,11 @@ def test_streamed_lines_are_cleaned_with_one_shuffle_and_no_hash_table(spark, tm
     box = lines(spark, {}, {}, {"stl": 1})
     plan, rows = planned(spark, lambda: (plan_of(df := cleaning.unseen_rows(box, str(tmp_path / "none"), 0)), df.count()))
     assert rows == 2 and plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_partitions_of_newest_versions_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(placement, "TASK_ROWS", 50)
+    rows = spark.range(1000).select((F.col("id") % 500).alias("key"), F.col("id").alias("version"))
+    newest, plan = planned(spark, lambda: ((df := latest_by(rows, ["key"], [F.col("version")])).collect(), plan_of(df)))
+    assert sorted(newest) == [(k, k + 500) for k in range(500)]
+    assert "hashpartitioning(key" in plan and ", 20)" in plan and plan.count("Exchange") == 1 and plan.count("Sort [") == 1
