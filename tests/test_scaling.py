@@ -131,3 +131,9 @@ def test_partitions_of_newest_versions_grow_in_number_not_in_size(spark, monkeyp
     newest, plan = planned(spark, lambda: ((df := latest_by(rows, ["key"], [F.col("version")])).collect(), plan_of(df)))
     assert sorted(newest) == [(k, k + 500) for k in range(500)]
     assert "hashpartitioning(key" in plan and ", 20)" in plan and plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+def test_partitions_of_a_roll_up_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(placement, "TASK_ROWS", 1)
+    box = lines(spark, *[{"row_index": i} for i in range(30)])
+    assert team_game_lines(box).rdd.getNumPartitions() == 30
