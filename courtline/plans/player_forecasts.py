@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.flags import home_flag
 from courtline.ml.least_squares import LinearModel, moments
+from courtline.operators.placement import partitions_for
 from courtline.operators.timeseries import last_before
 from courtline.plans.player_form import form_after, newest_player_lines
 from courtline.session import dataset_root, materialize
@@ -15,10 +16,10 @@ from courtline.sources.tables import box_scores, fixtures
 FEATURES = ["ema5", "ema10", "rest_days", "home"]
 
 
-def with_player_features(rows: DataFrame, form: DataFrame) -> DataFrame:
+def with_player_features(rows: DataFrame, form: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ema5, ema10 and the days since the player's last score to rows of (player, game_date)."""
     states = form.withColumn("last_day", F.col("game_date"))
-    return last_before(rows, states, "player", "game_date", ["ema5", "ema10", "last_day"]).withColumn(
+    return last_before(rows, states, "player", "game_date", ["ema5", "ema10", "last_day"], partitions).withColumn(
         "rest_days", F.datediff("game_date", "last_day")).drop("last_day")
 
 
@@ -44,14 +45,15 @@ def forecast_player_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = newest_player_lines(box_scores(spark, data_dir))
     lines = materialize(lines.select("player", "team", "game_date", "pts", home_flag(lines).alias("home")))
-    scored, form = lines.where(F.col("pts").isNotNull()), form_after(lines)
-    found = moments(with_player_features(scored, form).where(F.col("ema5").isNotNull()), FEATURES, "pts")
+    partitions = partitions_for(lines)
+    scored, form = lines.where(F.col("pts").isNotNull()), form_after(lines.repartition(partitions, "player"))
+    found = moments(with_player_features(scored, form, partitions).where(F.col("ema5").isNotNull()), FEATURES, "pts")
     points = F.lit(None).cast("double")
     if found:
         path = f"{dataset_root(spark, data_dir)}/models/player_forecast"
         found[None].fit(FEATURES).save(spark, path)
         points = LinearModel.load(spark, path).prediction()
-    players = with_player_features(expected_players(fixtures(spark, data_dir), scored), form)
+    players = with_player_features(expected_players(fixtures(spark, data_dir), scored), form, partitions)
     return players.select("fixture_id", F.col("game_date").alias("game_day"), "side", "team", "player",
                           points.alias("points"))
 

@@ -14,6 +14,7 @@ from courtline.operators.aggregates import STAT_SOURCES, team_game_stats
 from courtline.operators.cleaning import drop_placed_duplicates
 from courtline.operators import placement
 from courtline.operators.lines import team_game_lines
+from courtline.operators.timeseries import last_before
 from courtline.operators.versions import latest_by
 from courtline.plans import names, players, quality
 from courtline.schemas import BOX_SCORES
@@ -137,3 +138,10 @@ def test_partitions_of_a_roll_up_grow_in_number_not_in_size(spark, monkeypatch):
     monkeypatch.setattr(placement, "TASK_ROWS", 1)
     box = lines(spark, *[{"row_index": i} for i in range(30)])
     assert team_game_lines(box).rdd.getNumPartitions() == 30
+
+
+def test_partitions_of_a_search_for_earlier_states_can_be_set(spark):
+    points = spark.createDataFrame([("a", 2), ("b", 1)], "key string, day int")
+    states = spark.createDataFrame([("a", 1, 7), ("b", 1, 8)], "key string, day int, state int")
+    found = last_before(points, states, "key", "day", ["state"], 30)
+    assert found.rdd.getNumPartitions() == 30 and sorted(found.collect()) == [("a", 2, 7), ("b", 1, None)]
