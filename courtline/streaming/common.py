@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.operators.cleaning import drop_placed_duplicates
+from courtline.operators.placement import partitions_for
 from courtline.session import checkpoint_root, ensure_checkpoint_dir, source_tag
 from courtline.sources.files import WRITTEN, is_folder, is_written, replace_partitions, write_marker
 from courtline.sources.tables import table_path
@@ -78,7 +79,8 @@ def append_partitions(df: DataFrame, path: str, columns: Sequence[str], order: S
     Equal rows meet in one range of ``order``, so one shuffle and one sort both drop repeats and lay out the files.
     """
     sort = [*columns, *order]
-    placed = df.select(*sort, *[c for c in df.columns if c not in sort]).repartitionByRange(*sort)
+    placed = df.select(*sort, *[c for c in df.columns if c not in sort]).repartitionByRange(
+        partitions_for(df), *sort)
     spread = drop_placed_duplicates(placed).sortWithinPartitions(*sort)
     spread.write.mode("append").partitionBy(*columns).parquet(path)
     write_marker(df.sparkSession, f"{path.rstrip('/')}/{WRITTEN}")

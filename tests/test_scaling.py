@@ -140,6 +140,13 @@ def test_partitions_of_a_roll_up_grow_in_number_not_in_size(spark, monkeypatch):
     assert team_game_lines(box).rdd.getNumPartitions() == 30
 
 
+def test_partitions_of_appended_rows_grow_in_number_not_in_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(placement, "TASK_ROWS", 10)
+    rows = spark.createDataFrame([("2024-01", day) for day in range(200)], "month string, day int")
+    append_partitions(rows, str(tmp_path / "rows"), ["month"], ["day"])
+    assert len(list((tmp_path / "rows" / "month=2024-01").glob("*.parquet"))) == 20
+
+
 def test_partitions_of_a_search_for_earlier_states_can_be_set(spark):
     points = spark.createDataFrame([("a", 2), ("b", 1)], "key string, day int")
     states = spark.createDataFrame([("a", 1, 7), ("b", 1, 8)], "key string, day int, state int")
